@@ -149,7 +149,8 @@ FROM nexts GROUP BY instance"""
 )
 
 
-def _feature_sql(n: int, strict: bool) -> str:
+def feature_cte(n: int, strict: bool) -> str:
+    """``WITH`` body ending in a ``feats`` relation of rolling features over ``grid``."""
     w = f"(PARTITION BY instance ORDER BY t15 ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
     diffs = ", ".join(f"{c} - lag({c}) OVER (PARTITION BY instance ORDER BY t15) AS d_{c}" for c in COLUMNS)
     parts = []
@@ -167,15 +168,16 @@ def _feature_sql(n: int, strict: bool) -> str:
             parts.append(f"CASE WHEN count(d_{c}) OVER {w} = {n} THEN avg(d_{c}) OVER {w} END AS trend_{c}")
         else:
             parts.append(f"coalesce(avg(d_{c}) OVER {w}, 0.0) AS trend_{c}")
-    body = (
-        "WITH " + WIDE_CTE + f",\ndiffed AS (SELECT *, {diffs} FROM grid),\n"
-        + "feats AS (SELECT t15, instance, ip, " + ",\n  ".join(parts) + " FROM diffed)\n"
+    return (
+        WIDE_CTE + f",\ndiffed AS (SELECT *, {diffs} FROM grid),\n"
+        + "feats AS (SELECT t15, instance, ip, " + ",\n  ".join(parts) + " FROM diffed)"
     )
-    if strict:
-        names = [f"{s}_{c}" for s in ("mean", "max", "std", "trend") for c in COLUMNS]
-        return body + "SELECT * FROM feats WHERE " + " AND ".join(f"{x} IS NOT NULL" for x in names)
-    return body + "SELECT * FROM feats"
 
 
-BUILD_WINDOW_FEATURES_SQL = _feature_sql(32, strict=False)
-WINDOW_FEATURES_STRICT_SQL = _feature_sql(32, strict=True)
+FEATURE_NAMES = tuple(f"{s}_{c}" for s in ("mean", "max", "std", "trend") for c in COLUMNS)
+
+BUILD_WINDOW_FEATURES_SQL = "WITH " + feature_cte(32, strict=False) + "\nSELECT * FROM feats"
+WINDOW_FEATURES_STRICT_SQL = (
+    "WITH " + feature_cte(32, strict=True) + "\nSELECT * FROM feats WHERE "
+    + " AND ".join(f"{x} IS NOT NULL" for x in FEATURE_NAMES)
+)

@@ -67,3 +67,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/fleetscope/{job}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module) -> None:
+    """Pickle the functions of ``module`` by value when Spark sends them to Python
+    workers, so tasks need no installed copy of this package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
