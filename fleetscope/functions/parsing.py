@@ -23,28 +23,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around raw fields: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Parse raw text to a UTC timestamp; null when the text is not a valid instant."""
+    """Parse raw text to a UTC timestamp; null when the text is not a valid instant.
+
+    One anchored pattern check, then fixed-position fields: the date part is cast
+    to a date (impossible dates give null) and the instant is computed in
+    microseconds from the epoch day, so no time zone is consulted. A fraction
+    keeps microseconds (further digits are dropped).
+    """
     text = strip_ws(c)
-    day = F.regexp_extract(text, TIMESTAMP_LAYOUT, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_LAYOUT, 2)
-    fraction = F.regexp_extract(text, TIMESTAMP_LAYOUT, 4)
-    # The explicit offset makes the instant independent of the session time zone.
-    seconds = F.try_to_timestamp(
-        F.concat(day, F.lit(" "), clock, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")
-    )
-    micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("long")
-    )
-    return F.when(
-        text.rlike(TIMESTAMP_LAYOUT) & seconds.isNotNull(),
-        F.timestamp_micros(F.unix_micros(seconds) + micros),
-    )
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    fraction = F.when(
+        F.substring(text, 20, 1) == ".",
+        F.rpad(F.substring(F.regexp_extract(text, r"^.{19}\.(\d+)", 1), 1, 6), 6, "0").try_cast("long"),
+    ).otherwise(F.lit(0))
+    micros = (((day * 24 + hour) * 60 + minute) * 60 + second) * 1_000_000 + fraction
+    valid = text.rlike(TIMESTAMP_LAYOUT) & (hour < 24) & (minute < 60) & (second < 60) & day.isNotNull()
+    return F.when(valid, F.timestamp_micros(micros))
 
 
 def parse_value(c: Column | str) -> Column:

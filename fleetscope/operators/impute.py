@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.quantiles import exact_percentiles
+from fleetscope.session import materialize
 from fleetscope.operators.timeseries import metric_columns
 
 
@@ -85,14 +86,14 @@ def fill_global_median(
     return _replace(grid, exprs)
 
 
-def impute(grid: DataFrame, materialize: bool = True) -> DataFrame:
+def impute(grid: DataFrame, store_stage: bool = True) -> DataFrame:
     """Stages 1 to 4 in order.
 
-    With ``materialize`` the stage-3 grid is checkpointed (to the shared
-    checkpoint folder) before the median passes, so they and the final
-    projection read it instead of recomputing the windows.
+    With ``store_stage`` the stage-3 grid is written to the shared checkpoint
+    folder before the median passes, so they and the final projection read it
+    instead of recomputing the windows.
     """
     staged = fill_group_median(forward_fill(fill_zero(grid)))
-    if materialize:
-        staged = staged.checkpoint(eager=True)
+    if store_stage:
+        staged = materialize(staged, "imputed_stage3")
     return fill_global_median(staged)

@@ -11,7 +11,7 @@ from fleetscope.functions.labels import resource_of, severity_of, severity_rank
 from fleetscope.operators import alerting, detection, scores
 from fleetscope.operators.quantiles import exact_percentile
 from fleetscope.plans.common import DEFAULT
-from fleetscope.session import run_dir
+from fleetscope.session import materialize, run_dir
 from fleetscope.sources import counters
 from fleetscope.sources.tables import read_table
 from fleetscope.sources.text_sink import publish_lines
@@ -139,7 +139,7 @@ def build_snapshot(
 ) -> DataFrame:
     """Alert snapshot from current scores; the counter is advanced (and stored) first."""
     sustained = detection.flag_sustained(detection.flag_anomalies(current), config.sustain_rows)
-    sustained = sustained.checkpoint(eager=True)
+    sustained = materialize(sustained, "sustained")
     last = detection.latest_state(sustained)
     events = detection.latest_event(detection.sustained_events(sustained))
     starts = detection.latest_event_start(sustained)

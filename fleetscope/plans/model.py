@@ -15,7 +15,7 @@ from fleetscope.operators.impute import column_medians, fill_global_median
 from fleetscope.operators.quantiles import exact_percentile
 from fleetscope.plans.common import DEFAULT
 from fleetscope.plans.preprocessing import metric_grid, wide_metrics
-from fleetscope.session import run_dir
+from fleetscope.session import materialize, run_dir
 from fleetscope.sources.model_store import StoredModel, load_model, save_model
 from fleetscope.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def training_rows(spark: SparkSession, data_dir: str, config: DetectorConfig = D
     with warm-up rows dropped. Rows are checkpointed for the passes that follow."""
     hosts = model_inputs.baseline_host_list(read_table(spark, data_dir, "baseline_hosts"))
     feats = _features(spark, data_dir, config, store_samples=store_samples)
-    base = model_inputs.select_baseline(feats, hosts).checkpoint(eager=True)
+    base = materialize(model_inputs.select_baseline(feats, hosts), "base")
     eligible = model_inputs.eligible_instances(base, config.min_points)
     good = sorted(r.instance for r in eligible.select("instance").collect())
     rows = features.drop_warmup(base.where(F.col("instance").isin(good)), _feature_cols(base))
@@ -68,7 +68,7 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, config: DetectorCon
     rows, _, _ = training_rows(spark, data_dir, config)
     cols = _feature_cols(rows)
     stats = model_inputs.feature_moments(rows, cols)
-    scaled = model_inputs.standardize(rows, stats).checkpoint(eager=True)
+    scaled = materialize(model_inputs.standardize(rows, stats), "scaled")
     return forest.fit_forest(scaled, cols, ("instance", "t15"), config.n_trees, config.max_samples, config.random_seed)
 
 
@@ -77,7 +77,7 @@ def train(spark: SparkSession, data_dir: str, model_dir: str, config: DetectorCo
     rows, hosts, good = training_rows(spark, data_dir, config, store_samples=True)
     cols = _feature_cols(rows)
     stats = model_inputs.feature_moments(rows, cols)
-    scaled = model_inputs.standardize(rows, stats).checkpoint(eager=True)
+    scaled = materialize(model_inputs.standardize(rows, stats), "scaled")
     n_rows = scaled.count()
     fitted = forest.fit_forest(scaled, cols, ("instance", "t15"), config.n_trees, config.max_samples, config.random_seed)
     fitted.write.parquet(f"{model_dir}/fitted_forest")
@@ -143,7 +143,7 @@ def feature_means(spark: SparkSession, data_dir: str, config: DetectorConfig = D
 
 def dominant_feature(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     model = load_model(spark, data_dir)
-    feats = _features(spark, data_dir, config, store_samples=False).checkpoint(eager=True)
+    feats = materialize(_features(spark, data_dir, config, store_samples=False), "feats")
     means = model_inputs.feature_means(model_inputs.align_features(feats, model.feature_names), model.feature_names)
     return feats.select("t15", "instance", model_inputs.dominant_feature(feats, means).alias("dominant_metric"))
 
@@ -229,7 +229,7 @@ def score(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, conf
     model = load_model(spark, model_dir)
     _validated(spark, model)
     window = int(model.info.get("window_rows") or config.window_rows)
-    feats = _features(spark, data_dir, config, store_samples=True, window=window).checkpoint(eager=True)
+    feats = materialize(_features(spark, data_dir, config, store_samples=True, window=window), "feats")
     if feats.isEmpty():
         raise ValueError("no feature rows to score")
     score_rows(spark, feats, model).write.parquet(f"{out_dir}/scores")
@@ -249,15 +249,15 @@ def detect_in_sample(spark: SparkSession, data_dir: str, config: DetectorConfig
     """Fit and score the same wide rows (no grid, no windows); flag the top share."""
     wide = wide_metrics(spark, data_dir, config, store=True)
     cols = timeseries.metric_columns(wide)
-    wide = wide.checkpoint(eager=True)
+    wide = materialize(wide, "wide")
     filled = fill_global_median(wide, cols, column_medians(wide, cols))
     stats = model_inputs.feature_moments(filled, cols)
-    scaled = model_inputs.standardize(filled, stats, ids=("t15", "instance")).checkpoint(eager=True)
+    scaled = materialize(model_inputs.standardize(filled, stats, ids=("t15", "instance")), "scaled")
     n_rows = scaled.count()
     fitted = forest.fit_forest(scaled, cols, ("instance", "t15"), config.n_trees, config.max_samples, config.random_seed)
-    fitted = fitted.checkpoint(eager=True)
+    fitted = materialize(fitted, "fitted")
     psi = min(config.max_samples, n_rows)
-    scored = forest.score_forest(scaled, fitted, cols, psi, config.n_trees).checkpoint(eager=True)
+    scored = materialize(forest.score_forest(scaled, fitted, cols, psi, config.n_trees), "scored")
     threshold, _ = exact_percentile(scored, "anomaly_score", config.percentile / 100.0)
     return scored.select(
         "t15",

@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -75,3 +76,13 @@ def ship_with_tasks(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and return
+    it read back: the plan runs once, the lineage is cut, and later readers get
+    column pruning. Survives executor loss, unlike a cached or local copy."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'stages')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

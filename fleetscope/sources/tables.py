@@ -27,9 +27,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw samples with every field as received (text, plus ``received_at``)."""
-    return read_table(spark, data_dir, "metric_samples")
+def spread_for_parallelism(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the source arrives in too
+    few partitions (one large row group is read by one task). Inputs that already
+    split into enough partitions are left as they are, with no shuffle."""
+    from pyspark.sql import functions as F
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        # Hash of every field: deterministic on retry without the local sort that
+        # round-robin needs, and spread evenly even when one server dominates.
+        return df.repartition(cores, F.xxhash64(*df.columns))
+    return df
+
+
+def read_metric_samples(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Raw samples with every field as received (text, plus ``received_at``).
+
+    Validation is per-row work, so with ``spread`` a source with few partitions is
+    spread over all cores first.
+    """
+    raw = read_table(spark, data_dir, "metric_samples")
+    return spread_for_parallelism(raw) if spread else raw
 
 
 def read_metrics_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
