@@ -148,7 +148,8 @@ def dominant_feature(spark: SparkSession, data_dir: str, config: DetectorConfig
     return feats.select("t15", "instance", model_inputs.dominant_feature(feats, means).alias("dominant_metric"))
 
 
-def _validated(spark, model: StoredModel) -> None:
+def check_model(model: StoredModel) -> None:
+    """Fail clearly when the stored forest or scaler cannot score this model's features."""
     names = model.feature_names
     try:
         model_inputs.scaler_from_table(model.scaler, names)
@@ -227,7 +228,7 @@ def score(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, conf
     """Score every grid row of ``data_dir`` with the model in ``model_dir``; write
     scores, events (every sustained row) and the latest state per server."""
     model = load_model(spark, model_dir)
-    _validated(spark, model)
+    check_model(model)
     window = int(model.info.get("window_rows") or config.window_rows)
     feats = materialize(_features(spark, data_dir, config, store_samples=True, window=window), "feats")
     if feats.isEmpty():

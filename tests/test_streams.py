@@ -8,12 +8,14 @@ again. Results must equal the batch answer in every case.
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fleetscope.plans import model as mp
 from fleetscope.plans import streams as st
 from fleetscope.plans import streams_sql as sql
-from fleetscope.streaming import alert_state, bucket_means, ingest, score_merge
+from fleetscope.streaming import alert_state, bucket_means, ingest, score_merge, scoring
 from tests.conftest import data_root
 from tests.frames import assert_matches_sql, assert_same_rows, duck, rows_of_pandas, spark_rows
 
@@ -81,3 +83,30 @@ def test_restart_and_replay_equal_batch(spark, table, order, start, read, statem
     start(spark, source, out, checkpoint)
     expected = rows_of_pandas(duck(src).execute(statement).fetchdf())
     assert_same_rows(spark_rows(read(spark, out)), expected, key, rel=1e-9, abs_=1e-9)
+
+
+def test_stream_scoring_equals_batch_scoring(spark):
+    """Samples arrive in two files and the second touches every server, so the
+    final scores must equal the batch scoring job over the whole table."""
+    src = os.path.join(data_root(), "sf0.001")
+    source = tempfile.mkdtemp(prefix="score-src-")
+    work = tempfile.mkdtemp(prefix="score-out-")
+    for name in ("model_info", "scaler_stats", "forest_nodes"):
+        pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), os.path.join(source, f"{name}.parquet"))
+    samples = pq.read_table(os.path.join(src, "metric_samples.parquet")).to_pandas().sort_values("received_at")
+    samples = samples.reset_index(drop=True)
+    server = samples["instance"].str.strip()
+    last_of_server = samples.groupby(server).tail(1).index
+    late = samples.index.isin(last_of_server) | (samples.index >= len(samples) // 2)
+    early_rows, late_rows = samples[~late], samples[late]
+    schema = pq.read_schema(os.path.join(src, "metric_samples.parquet"))
+    _feed(source, "metric_samples", [pa.Table.from_pandas(early_rows, schema=schema, preserve_index=False)], 0)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    scoring.scoring_stream(spark, source, source, out, checkpoint)
+    _feed(source, "metric_samples", [pa.Table.from_pandas(late_rows, schema=schema, preserve_index=False)], 1)
+    scoring.scoring_stream(spark, source, source, out, checkpoint)
+    got = scoring.current_stream_scores(spark, out).select(*st.SCORE_COLUMNS)
+    expected = mp.score_detector(spark, src)
+    assert got.columns == expected.columns
+    key = [got.columns.index("instance"), got.columns.index("t15")]
+    assert_same_rows(spark_rows(got), spark_rows(expected), key, rel=1e-9, abs_=1e-12)
