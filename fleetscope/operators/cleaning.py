@@ -38,6 +38,11 @@ def check_samples(raw: DataFrame) -> DataFrame:
 
     The raw text columns are kept (prefixed ``raw_``) so quarantined rows can be
     stored as received.
+
+    The fields leave through a one-row generator (``inline`` of a one-element
+    array). Without it Catalyst substitutes the parsing expressions into every later
+    filter and projection, parsing each field several times and pushing the
+    validity filter below any spread of the input, into the scan's few tasks.
     """
     ts = parse_timestamp("timestamp_utc")
     inst = normalize_instance("instance")
@@ -49,7 +54,7 @@ def check_samples(raw: DataFrame) -> DataFrame:
         .when(~metric_ok, "metric")
         .when(val.isNull(), "value")
     )
-    return raw.select(
+    fields = F.struct(
         ts.alias("timestamp_utc"),
         inst.alias("instance"),
         F.col("metric"),
@@ -60,6 +65,7 @@ def check_samples(raw: DataFrame) -> DataFrame:
         F.col("value").alias("raw_value"),
         reason.alias("reason"),
     )
+    return raw.select(F.inline(F.array(fields)))
 
 
 def valid_samples(raw: DataFrame) -> DataFrame:
