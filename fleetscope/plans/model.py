@@ -83,7 +83,8 @@ def train(spark: SparkSession, data_dir: str, model_dir: str, config: DetectorCo
     fitted.write.parquet(f"{model_dir}/fitted_forest")
     stored_forest = spark.read.parquet(f"{model_dir}/fitted_forest")
     psi = min(config.max_samples, n_rows)
-    scored = forest.score_forest(scaled, stored_forest, cols, psi, config.n_trees)
+    # Written once: the percentile search reads the scores several times.
+    scored = materialize(forest.score_forest(scaled, stored_forest, cols, psi, config.n_trees), "train_scores")
     threshold, _ = exact_percentile(scored, "anomaly_score", config.percentile / 100.0)
     info = {
         "model_id": int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000),
