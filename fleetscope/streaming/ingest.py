@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.operators.cleaning import CLEAN_COLUMNS
 from fleetscope.sources.samples import write_checked_samples
+from fleetscope.sources.tables import spread_for_parallelism
 from fleetscope.streaming.common import batch_path, run_until_caught_up, table_stream
 
 
@@ -24,7 +25,7 @@ def ingest_stream(
     raw = table_stream(spark, source, "metric_samples", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_checked_samples(batch, batch_path(store, batch_id), mode="overwrite")
+        write_checked_samples(spread_for_parallelism(batch), batch_path(store, batch_id), mode="overwrite")
 
     return run_until_caught_up(raw, handle, checkpoint)
 
