@@ -22,8 +22,13 @@ from fleetscope.sources.tables import read_table
 FEATURE_IDS = ("t15", "instance", "ip")
 
 
-def _features(spark, data_dir, config, store_samples=True, window=None):
+def _features(spark, data_dir, config, store_samples=True, window=None, hosts=None):
+    """Lenient rolling features of the imputed grid; with ``hosts``, only of those
+    hosts' servers. The grid (and so its medians) always covers every server, but
+    windows are per server, so other servers' features are never computed."""
     grid = metric_grid(spark, data_dir, config, store_samples=store_samples)
+    if hosts is not None:
+        grid = model_inputs.select_baseline(grid, hosts)
     return features.window_features(grid, window or config.window_rows, "lenient")
 
 
@@ -37,7 +42,7 @@ def _feature_cols(df: DataFrame) -> list[str]:
 def select_baseline_features(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     """Feature rows of the listed baseline hosts, any port."""
     hosts = model_inputs.baseline_host_list(read_table(spark, data_dir, "baseline_hosts"))
-    return model_inputs.select_baseline(_features(spark, data_dir, config, store_samples=False), hosts)
+    return model_inputs.select_baseline(_features(spark, data_dir, config, store_samples=False, hosts=hosts), hosts)
 
 
 def eligible_instances(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
@@ -49,7 +54,7 @@ def training_rows(spark: SparkSession, data_dir: str, config: DetectorConfig = D
     """(rows, baseline hosts, eligible instances): baseline rows of eligible servers
     with warm-up rows dropped. Rows are checkpointed for the passes that follow."""
     hosts = model_inputs.baseline_host_list(read_table(spark, data_dir, "baseline_hosts"))
-    feats = _features(spark, data_dir, config, store_samples=store_samples)
+    feats = _features(spark, data_dir, config, store_samples=store_samples, hosts=hosts)
     base = materialize(model_inputs.select_baseline(feats, hosts), "base")
     eligible = model_inputs.eligible_instances(base, config.min_points)
     good = sorted(r.instance for r in eligible.select("instance").collect())
