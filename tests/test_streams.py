@@ -85,7 +85,8 @@ def test_restart_and_replay_equal_batch(spark, table, order, start, read, statem
     assert_same_rows(spark_rows(read(spark, out)), expected, key, rel=1e-9, abs_=1e-9)
 
 
-def test_stream_scoring_equals_batch_scoring(spark):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_stream_scoring_equals_batch_scoring(spark, compact_every):
     """Samples arrive in two files and the second touches every server, so the
     final scores must equal the batch scoring job over the whole table."""
     src = os.path.join(data_root(), "sf0.001")
@@ -102,9 +103,9 @@ def test_stream_scoring_equals_batch_scoring(spark):
     schema = pq.read_schema(os.path.join(src, "metric_samples.parquet"))
     _feed(source, "metric_samples", [pa.Table.from_pandas(early_rows, schema=schema, preserve_index=False)], 0)
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    scoring.scoring_stream(spark, source, source, out, checkpoint)
+    scoring.scoring_stream(spark, source, source, out, checkpoint, compact_every=compact_every)
     _feed(source, "metric_samples", [pa.Table.from_pandas(late_rows, schema=schema, preserve_index=False)], 1)
-    scoring.scoring_stream(spark, source, source, out, checkpoint)
+    scoring.scoring_stream(spark, source, source, out, checkpoint, compact_every=compact_every)
     got = scoring.current_stream_scores(spark, out).select(*st.SCORE_COLUMNS)
     expected = mp.score_detector(spark, src)
     assert got.columns == expected.columns
