@@ -87,5 +87,5 @@ def materialize(df, name: str = "stage"):
     column pruning. Survives executor loss, unlike a cached or local copy."""
     spark = df.sparkSession
     path = f"{run_dir(spark, 'stages')}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
