@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.anchor_simhash import group_near_duplicates
 from fleetscope.llm.compression_rules import apply_quality_rules
+from fleetscope.llm.host_runs import extract_main_text
+from fleetscope.llm.license_match import match_licenses
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.packing import place_pieces, tokenized_pieces
 from fleetscope.llm.secret_tests import KINDS, find_secrets
@@ -64,3 +66,14 @@ def locate_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return match_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
