@@ -11,10 +11,14 @@ from fleetscope.llm.anchor_simhash import group_near_duplicates
 from fleetscope.llm.compression_rules import apply_quality_rules
 from fleetscope.llm.host_runs import extract_main_text
 from fleetscope.llm.license_match import match_licenses
+from fleetscope.llm.masked_lm import fit_network, score_documents
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.packing import place_pieces, tokenized_pieces
+from fleetscope.llm.prefix_forest import nearest_neighbours
 from fleetscope.llm.secret_tests import KINDS, find_secrets
 from fleetscope.llm.text import word_count
+from fleetscope.llm.warc_index import merge_runs, read_runs, write_archives
+from fleetscope.session import materialize, run_dir
 from fleetscope.sources.tables import read_table
 
 
@@ -77,3 +81,31 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_documents(docs, fit_network(docs)).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the captures that these hold, in the
+    order of the merged index."""
+    path = run_dir(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path, F.lit("2026-01-01T00:00:00Z"))
+    return merge_runs(materialize(read_runs(spark, path), "capture_runs")).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "url_key",
+        "captured_at",
+    )
