@@ -31,10 +31,10 @@ WORDS = SIDE * SIDE
 REACH = 2
 WIDTH = 16
 ROUNDS = 2
-# In every round each document trains on every eighth word, another one each time.
-STRIDE = 8
+# In every round each document trains on every sixteenth word, another one each time.
+STRIDE = 16
 BATCH = 1024
-RATE = 0.5
+RATE = 1.0
 CHUNK = 32768
 SEED = 5
 
