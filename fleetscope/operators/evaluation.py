@@ -2,20 +2,15 @@
 
 Exact ROC AUC and KS need, for every distinct score, the class counts at or below
 it: a global prefix sum. Scores are first reduced to one row per distinct score
-(partial aggregation), then cut into ranges at approximate quantiles of the
-distinct scores; per-range totals (one row per range) give each range its offset,
-and a window partitioned by range finishes the sums. No window spans the whole
-table and no task holds more than one range. Approximate variants use a fixed
-histogram of the score range, one bounded-memory pass.
+(partial aggregation), then summed range by range. No window spans the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import materialize
-
+from fleetscope.operators.ranks import with_running_totals
 
 
 def labelled_pairs(current: DataFrame, labels: DataFrame) -> DataFrame:
@@ -33,45 +28,11 @@ def score_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-ROWS_PER_RANGE = 500_000
-
-
-def prefix_counts(counts: DataFrame, ranges: int | None = None) -> DataFrame:
+def prefix_counts(counts: DataFrame) -> DataFrame:
     """Add ``pos_le`` and ``neg_le``: class counts at or below each distinct score,
-    and ``neg_lt``: negatives strictly below.
-
-    The number of ranges grows with the number of distinct scores so that one
-    window partition holds about ``ROWS_PER_RANGE`` of them.
-    """
-    spark = counts.sparkSession
-    counts = materialize(counts, "score_counts")
-    if ranges is None:
-        ranges = int(min(4096, max(16, counts.count() // ROWS_PER_RANGE + 1)))
-    cuts = counts.agg(
-        F.percentile_approx("score", [i / ranges for i in range(1, ranges)], 10_000).alias("c")
-    ).first()["c"]
-    bounds = sorted(set(cuts or []))
-    if bounds:
-        rng = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col("score")))
-    else:
-        rng = F.lit(0)
-    ranged = counts.withColumn("_range", rng.cast("int"))
-    totals = ranged.groupBy("_range").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn")).collect()
-    offsets, acc_p, acc_n = [], 0, 0
-    for r in sorted(totals, key=lambda r: r["_range"]):
-        offsets.append((r["_range"], acc_p, acc_n))
-        acc_p += r["_rp"]
-        acc_n += r["_rn"]
-    off = spark.createDataFrame(offsets, "_range int, _op long, _on long")
-    w = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.join(F.broadcast(off), "_range").select(
-        "score",
-        "pos",
-        "neg",
-        (F.col("_op") + F.sum("pos").over(w)).alias("pos_le"),
-        (F.col("_on") + F.sum("neg").over(w)).alias("neg_le"),
-    )
-    return within.withColumn("neg_lt", F.col("neg_le") - F.col("neg"))
+    and ``neg_lt``: negatives strictly below."""
+    summed = with_running_totals(counts, [F.col("score")], {"pos": "pos_le", "neg": "neg_le"})
+    return summed.withColumn("neg_lt", F.col("neg_le") - F.col("neg"))
 
 
 def roc_auc(pairs: DataFrame) -> DataFrame:
@@ -114,24 +75,26 @@ def ks_statistic(pairs: DataFrame) -> DataFrame:
     )
 
 
-def approx_roc_auc(pairs: DataFrame, bins: int = 1 << 16, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
-    """AUC from a fixed histogram of ``bins`` equal bins over [lo, hi]; scores in one
-    bin count as ties. Memory is bounded by ``bins`` whatever the input size."""
-    b = F.least(
-        F.lit(bins - 1),
-        F.greatest(F.lit(0), F.floor((F.col("score") - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)).cast("int")),
-    )
-    hist = pairs.groupBy(b.alias("score")).agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
-    )
-    # The histogram holds at most ``bins`` rows, so one ordered window over it is bounded.
-    w = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    sums = hist.withColumn("neg_lt", F.coalesce(F.sum("neg").over(w), F.lit(0))).agg(
-        F.sum("pos").alias("n_pos"),
-        F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos").cast("double") * (F.col("neg_lt").cast("double") + F.col("neg") / 2.0)).alias("_w"),
+def approx_roc_auc(pairs: DataFrame, points: int = 1000, accuracy: int = 20_000) -> DataFrame:
+    """AUC from ``points`` approximate quantiles of each class, found in one aggregation.
+
+    The quantiles stand for their class: every pair of them is compared, ties counting
+    half. They follow the scores wherever these lie, so narrow bands are told apart.
+    """
+    shares = [(i + 0.5) / points for i in range(points)]
+    positive = F.col("label") == 1
+
+    def quantiles(of_class: F.Column) -> F.Column:
+        return F.percentile_approx(F.when(of_class, F.col("score")), shares, accuracy)
+
+    found = pairs.agg(
+        F.count_if(positive).alias("n_pos"),
+        F.count_if(~positive).alias("n_neg"),
+        quantiles(positive).alias("pos"),
+        quantiles(~positive).alias("neg"),
     )
-    n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("long")
-    n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("long")
-    auc = F.when((n_pos > 0) & (n_neg > 0), F.col("_w") / (n_pos.cast("double") * n_neg.cast("double")))
-    return sums.select(n_pos.alias("n_pos"), n_neg.alias("n_neg"), auc.alias("auc"))
+    # Both lists are short and of fixed length.
+    below = F.aggregate("pos", F.lit(0.0), lambda total, p: total + F.size(F.filter("neg", lambda n: n < p)))
+    equal = F.aggregate("pos", F.lit(0.0), lambda total, p: total + F.size(F.filter("neg", lambda n: n == p)))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), (below + equal / 2) / float(points * points))
+    return found.select("n_pos", "n_neg", auc.alias("auc"))

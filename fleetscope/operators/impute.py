@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.quantiles import exact_percentiles
+from fleetscope.operators.quantiles import percentile_table
 from fleetscope.session import materialize
 from fleetscope.operators.timeseries import metric_columns
 
@@ -71,7 +71,7 @@ def column_medians(grid: DataFrame, cols: Sequence[str]) -> dict[str, float | No
             F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_x")) for c in cols])
         ).alias("_s")
     ).select("_s._column", "_s._x")
-    found = {r["_column"]: r["value"] for r in exact_percentiles(long, "_x", [0.5], by=["_column"])}
+    found = {r["_column"]: r["p0"] for r in percentile_table(long, "_x", [0.5], by=["_column"]).collect()}
     return {c: found.get(c) for c in cols}
 
 

@@ -18,26 +18,16 @@ from fleetscope.functions.names import column_name_of
 from fleetscope.functions.parsing import strip_ws
 
 ID_COLUMNS = ("t15", "instance", "ip")
-MAX_LISTED_HOSTS = 100_000
 
 
-def baseline_host_list(hosts: DataFrame, column: str = "host") -> list[str]:
-    """Distinct listed hosts, white space removed."""
-    rows = (
-        hosts.select(strip_ws(column).alias("h"))
-        .where(F.col("h").isNotNull() & (F.col("h") != ""))
-        .distinct()
-        .limit(MAX_LISTED_HOSTS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LISTED_HOSTS:
-        raise ValueError("baseline host list is too long to apply as a filter")
-    return sorted(r.h for r in rows)
+def listed_hosts(hosts: DataFrame, column: str = "host") -> DataFrame:
+    """Distinct listed hosts ``h``, white space removed."""
+    return hosts.select(strip_ws(column).alias("h")).where(F.col("h") != "").distinct()
 
 
-def select_baseline(features: DataFrame, hosts: Sequence[str]) -> DataFrame:
-    """Feature rows whose ``ip`` is a baseline host, on any port."""
-    return features.where(F.col("ip").isin(list(hosts)))
+def select_baseline(features: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Feature rows whose ``ip`` is one of the hosts ``h``, on any port."""
+    return features.join(hosts, F.col("ip") == F.col("h"), "left_semi")
 
 
 def eligible_instances(features: DataFrame, min_points: int = 1) -> DataFrame:
@@ -95,7 +85,8 @@ def scaler_frame(spark, stats: Sequence[dict]) -> DataFrame:
 
 def scaler_from_table(scaler: DataFrame, names: Sequence[str]) -> list[dict]:
     """Statistics per model feature, matched by column name; every feature must have one."""
-    rows = scaler.select("position", "feature", "mean", "scale").limit(100_000).collect()
+    wanted = sorted({*names, *map(column_name_of, names)})
+    rows = scaler.where(F.col("feature").isin(wanted)).select("position", "feature", "mean", "scale").collect()
     by_col: dict[str, dict] = {}
     for r in rows:
         col = column_name_of(r.feature)

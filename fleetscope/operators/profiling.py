@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.parsing import host_of
 from fleetscope.functions.timebuckets import floor_time
-from fleetscope.operators.quantiles import exact_percentiles
+from fleetscope.operators.quantiles import percentile_table
 
 
 def describe_values(clean: DataFrame, by: str = "metric", value: str = "value") -> DataFrame:
     """Per metric: count, mean, sample std, min, quartiles (linear interpolation), max."""
-    spark = clean.sparkSession
     moments = clean.groupBy(by).agg(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
@@ -22,13 +21,10 @@ def describe_values(clean: DataFrame, by: str = "metric", value: str = "value")
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    quart = exact_percentiles(clean, value, [0.25, 0.5, 0.75], by=[by])
-    rows: dict = {}
-    for r in quart:
-        rows.setdefault(r[by], {})[r["p"]] = r["value"]
-    schema = f"`{by}` string, q25 double, q50 double, q75 double"
-    qdf = spark.createDataFrame([(k, v.get(0.25), v.get(0.5), v.get(0.75)) for k, v in rows.items()], schema)
-    joined = moments.join(qdf, moments[by].eqNullSafe(qdf[by]), "left").drop(qdf[by])
+    quartiles = percentile_table(clean, value, [0.25, 0.5, 0.75], by=[by]).select(
+        F.col(by).alias("of"), F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75")
+    )
+    joined = moments.join(quartiles, F.col(by).eqNullSafe(F.col("of")), "left")
     return joined.select(by, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

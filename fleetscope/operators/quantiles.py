@@ -1,186 +1,65 @@
 """Exact percentiles without gathering a group into one task.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in one
-buffer, which does not survive a group of billions of rows. This selection finds
-the order statistics the linear-interpolated percentile needs with a few
-partial-aggregated passes instead:
-
-1. count, min and max per group;
-2. for every wanted rank, a histogram of ``bins`` equal-width bins over the current
-   value range (``groupBy(target, bin)`` with map-side combine), keeping only the
-   bin that holds the rank and narrowing the range to that bin's own min and max;
-3. once the bin is small, its distinct values with their counts are fetched and
-   the rank is read off.
-
-Only per-bin counts (at most ``bins`` rows per rank) and the final small bins
-reach the driver. A bin whose min equals its max ends the search at once, so a
-value repeated across a third of the rows costs nothing extra. The input is
-scanned once per pass: materialize an expensive input first.
+buffer, which does not survive a group of billions of rows. Here values are reduced to
+one row for each distinct value, running counts over the global order of group and
+value tell which ranks each value holds, and one more partial aggregation picks the
+values at the wanted ranks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MAX_GROUPS = 100_000
-
 
-def half(c: str):
-    """Half a column; differences of halves stay finite for any pair of doubles."""
-    return F.col(c) / 2.0
+from fleetscope.operators.ranks import with_running_totals
+from fleetscope.session import materialize
 
 
-def _group_condition(left: DataFrame, right: DataFrame, by: Sequence[str]):
-    cond = None
-    for c in by:
-        term = left[c].eqNullSafe(right[f"_g_{c}"])
-        cond = term if cond is None else cond & term
-    return cond
+def percentile_table(df: DataFrame, value: str, percentages: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Linear-interpolated percentiles of ``value``: one row per group with its columns,
+    ``n`` and ``p0``, ``p1``, ... in the order of ``percentages``.
 
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    percentages: Sequence[float],
-    by: Sequence[str] = (),
-    bins: int = 4096,
-    fetch_limit: int = 100_000,
-    max_passes: int = 64,
-) -> list[dict]:
-    """Linear-interpolated percentiles of ``value`` per group.
-
-    Position ``q = p (N - 1)`` over the N non-null, non-NaN values sorted
-    ascending; the result is ``v[floor q] + (q - floor q)(v[ceil q] - v[floor q])``.
-    Returns one dict per (group, p) with the group columns, ``p``, ``n`` and
-    ``value`` (null when the group has no value).
+    Position ``q = p (n - 1)`` over the n non-null, non-NaN values sorted ascending; the
+    result is ``v[floor q] + (q - floor q)(v[ceil q] - v[floor q])``. A group without
+    values has no row.
     """
-    spark = df.sparkSession
-    by = list(by)
-    data = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    number = F.col(value).cast("double")
+    data = df.select(*by, number.alias("value")).where(number.isNotNull() & ~F.isnan(number))
+    counts = data.groupBy(*by, "value").agg(F.count("*").alias("many"))
+    ranked = materialize(
+        with_running_totals(counts, [*[F.col(c) for c in by], F.col("value")], {"many": "upto"}), "value_ranks"
     )
-    stats = (
-        data.groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        .limit(MAX_GROUPS + 1)
-        .collect()
+    sizes = ranked.groupBy(*by).agg(
+        F.sum("many").alias("n"), F.min(F.col("upto") - F.col("many")).alias("start")
     )
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; use a window percentile per group")
-
-    groups = {tuple(r[c] for c in by): (r["_n"], r["_lo"], r["_hi"]) for r in stats}
-    for key, (_, lo, hi) in groups.items():
-        if math.isinf(lo) or math.isinf(hi):
-            raise ValueError(f"non-finite values in {value!r} for group {key}")
-
-    # One target per distinct (group, rank); state = [lo, hi, rank within range].
-    targets: dict[tuple, int] = {}
-    state: dict[int, list] = {}
-    resolved: dict[int, float] = {}
-    for key, (n, lo, hi) in groups.items():
-        for p in percentages:
-            q = p * (n - 1)
-            for k in {math.floor(q), math.ceil(q)}:
-                if (key, k) in targets:
-                    continue
-                tid = len(targets)
-                targets[(key, k)] = tid
-                if lo == hi or k == 0:
-                    resolved[tid] = lo
-                elif k == n - 1:
-                    resolved[tid] = hi
-                else:
-                    state[tid] = [lo, hi, k, False]
-
-    group_fields = [T.StructField(f"_g_{c}", df.schema[c].dataType) for c in by]
-    target_schema = T.StructType(
-        [T.StructField("_tid", T.IntegerType())]
-        + group_fields
-        + [T.StructField("_tlo", T.DoubleType()), T.StructField("_thi", T.DoubleType())]
-    )
-    key_of = {tid: key for (key, _), tid in targets.items()}
-
-    def in_range(active: dict[int, list]) -> DataFrame:
-        rows = [(tid, *key_of[tid], s[0], s[1]) for tid, s in active.items()]
-        tdf = spark.createDataFrame(rows, target_schema)
-        if by:
-            joined = data.join(F.broadcast(tdf), _group_condition(data, tdf, by))
-        else:
-            # Few targets without groups: fan each value out to them as literals.
-            fan = F.explode(
-                F.array(*[F.struct(F.lit(r[0]).alias("_tid"), F.lit(r[-2]).alias("_tlo"), F.lit(r[-1]).alias("_thi")) for r in rows])
-            )
-            joined = data.select("_v", fan.alias("_t")).select("_v", "_t.*")
-        return joined.where((F.col("_v") >= F.col("_tlo")) & (F.col("_v") <= F.col("_thi")))
-
-    for _ in range(max_passes):
-        active = {t: s for t, s in state.items() if t not in resolved and not s[3]}
-        fetch = {t: s for t, s in state.items() if t not in resolved and s[3]}
-        if fetch:
-            counts = (
-                in_range(fetch).groupBy("_tid", "_v").agg(F.count(F.lit(1)).alias("_c")).collect()
-            )
-            per: dict[int, list] = {}
-            for r in counts:
-                per.setdefault(r["_tid"], []).append((r["_v"], r["_c"]))
-            for tid, vals in per.items():
-                rank = state[tid][2]
-                for v, c in sorted(vals):
-                    if rank < c:
-                        resolved[tid] = v
-                        break
-                    rank -= c
-        if not active:
-            break
-        width = half("_thi") - half("_tlo")
-        bin_expr = F.least(
-            F.lit(bins - 1),
-            F.floor((half("_v") - half("_tlo")) / width * F.lit(float(bins))).cast("int"),
-        )
-        hist = (
-            in_range(active)
-            .groupBy("_tid", bin_expr.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
-            .collect()
-        )
-        per_bins: dict[int, list] = {}
-        for r in hist:
-            per_bins.setdefault(r["_tid"], []).append((r["_b"], r["_c"], r["_mn"], r["_mx"]))
-        for tid, rows in per_bins.items():
-            s = state[tid]
-            rank = s[2]
-            for _, c, mn, mx in sorted(rows):
-                if rank < c:
-                    if mn == mx:
-                        resolved[tid] = mn
-                    else:
-                        s[0], s[1], s[2] = mn, mx, rank
-                        s[3] = c <= fetch_limit
-                    break
-                rank -= c
+    if by:
+        named = materialize(sizes, "group_sizes").select(*[F.col(c).alias(f"group_{c}") for c in by], "n", "start")
+        same = [F.col(c).eqNullSafe(F.col(f"group_{c}")) for c in by]
+        placed = ranked.join(named, same)
     else:
-        raise RuntimeError("exact percentile search did not converge")
+        size = sizes.first()
+        placed = ranked.withColumns({"n": F.lit(size["n"]).cast("long"), "start": F.lit(size["start"]).cast("long")})
+    end = F.col("upto") - F.col("start")
+    picks = []
+    for i, p in enumerate(percentages):
+        q = F.lit(float(p)) * (F.col("n") - 1)
+        for side, rank in (("low", F.floor(q)), ("high", F.ceil(q))):
+            here = (rank < end) & (rank >= end - F.col("many"))
+            picks.append(F.max(F.when(here, F.col("value"))).alias(f"{side}{i}"))
+    picked = placed.groupBy(*by).agg(F.first("n").alias("n"), *picks)
+
+    def between(i: int, p: float):
+        q = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col(f"low{i}"), F.col(f"high{i}")
+        return F.when(low == high, low).otherwise(low + (q - F.floor(q)) * (high - low)).alias(f"p{i}")
 
-    out = []
-    for key, (n, _, _) in groups.items():
-        for p in percentages:
-            q = p * (n - 1)
-            lo_v = resolved[targets[(key, math.floor(q))]]
-            hi_v = resolved[targets[(key, math.ceil(q))]]
-            frac = q - math.floor(q)
-            val = lo_v + frac * (hi_v - lo_v) if frac else lo_v
-            out.append({**dict(zip(by, key)), "p": p, "n": n, "value": val})
-    return out
+    return picked.where("n is not null").select(*by, "n", *[between(i, p) for i, p in enumerate(percentages)])
 
 
 def exact_percentile(df: DataFrame, value: str, p: float) -> tuple[float | None, int]:
-    """One ungrouped percentile: (value or None, N)."""
-    res = exact_percentiles(df, value, [p])
-    if not res:
-        return None, 0
-    return res[0]["value"], res[0]["n"]
+    """One ungrouped percentile: (value or None, number of values)."""
+    found = percentile_table(df, value, [p]).first()
+    return (found["p0"], found["n"]) if found else (None, 0)

@@ -41,7 +41,7 @@ def _feature_cols(df: DataFrame) -> list[str]:
 
 def select_baseline_features(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     """Feature rows of the listed baseline hosts, any port."""
-    hosts = model_inputs.baseline_host_list(read_table(spark, data_dir, "baseline_hosts"))
+    hosts = model_inputs.listed_hosts(read_table(spark, data_dir, "baseline_hosts"))
     return model_inputs.select_baseline(_features(spark, data_dir, config, store_samples=False, hosts=hosts), hosts)
 
 
@@ -51,14 +51,14 @@ def eligible_instances(spark: SparkSession, data_dir: str, config: DetectorConfi
 
 
 def training_rows(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT, store_samples: bool = False):
-    """(rows, baseline hosts, eligible instances): baseline rows of eligible servers
+    """(rows, baseline hosts, eligible instances), all as tables: baseline rows of eligible servers
     with warm-up rows dropped. Rows are checkpointed for the passes that follow."""
-    hosts = model_inputs.baseline_host_list(read_table(spark, data_dir, "baseline_hosts"))
+    hosts = model_inputs.listed_hosts(read_table(spark, data_dir, "baseline_hosts"))
     feats = _features(spark, data_dir, config, store_samples=store_samples, hosts=hosts)
     base = materialize(model_inputs.select_baseline(feats, hosts), "base")
     eligible = model_inputs.eligible_instances(base, config.min_points)
-    good = sorted(r.instance for r in eligible.select("instance").collect())
-    rows = features.drop_warmup(base.where(F.col("instance").isin(good)), _feature_cols(base))
+    good = materialize(eligible.select("instance"), "eligible")
+    rows = features.drop_warmup(base.join(good, "instance", "left_semi"), _feature_cols(base))
     return rows, hosts, good
 
 
@@ -104,8 +104,8 @@ def train(spark: SparkSession, data_dir: str, model_dir: str, config: DetectorCo
         "max_samples": int(config.max_samples),
         "random_seed": int(config.random_seed),
         "feature_names": cols,
-        "baseline_ips": list(hosts),
-        "good_instances": list(good),
+        "baseline_ips": sorted(r.h for r in hosts.collect()),
+        "good_instances": sorted(r.instance for r in good.collect()),
     }
     save_model(spark, model_dir, info, model_inputs.scaler_frame(spark, stats), stored_forest)
     return {**info, "training_rows": n_rows}

@@ -1,12 +1,11 @@
 """Per-server sustained-anomaly state over a stream of exported scores.
 
-State per server is four numbers: last accepted bucket, current run of anomalous
-rows, whether the last accepted row was sustained, and the starts counted so far.
-Within a micro-batch a server's rows are taken in order of ``exported_at`` then
-``t15``; a row is accepted only when its bucket is later than the last accepted
-one, so late and repeated exports are ignored. The update is vectorized with
-NumPy over the server's rows of the batch, whose number is bounded by the batch
-size (``maxFilesPerTrigger``), not by the server's history.
+A server's rows count in order of ``exported_at``, then ``t15``; a row is accepted only
+when its bucket is later than the last accepted one. Exports may arrive in any order,
+so rows of the last ``SETTLED_AFTER`` stay in the state and are folded anew with each
+micro-batch. Older ones are summed up in four numbers: last accepted bucket, current
+run of anomalous rows, whether the last accepted row was sustained, and the starts
+counted so far.
 """
 
 from __future__ import annotations
@@ -26,7 +25,10 @@ from fleetscope.streaming.common import latest_per_key, run_until_caught_up, tab
 
 ship_with_tasks(sys.modules[__name__])
 
-STATE_SCHEMA = "last_us long, run_length int, sustained boolean, event_starts long"
+# Microseconds; an export older than the newest by more than this is taken as it comes.
+SETTLED_AFTER = 60 * 86_400 * 1_000_000
+# ``recent`` holds exported_us, t15_us and the anomaly flag of each row as 64-bit integers.
+STATE_SCHEMA = "last_us long, run_length int, sustained boolean, event_starts long, recent binary"
 OUTPUT_SCHEMA = "server string, last_us long, run_length int, is_sustained boolean, event_starts long"
 
 
@@ -63,15 +65,21 @@ def advance(
 def state_function(k: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["exported_us", "t15_us"], kind="mergesort")
         score = rows["anomaly_score"].to_numpy(dtype=float, na_value=np.nan)
         threshold = rows["threshold"].to_numpy(dtype=float, na_value=np.nan)
         with np.errstate(invalid="ignore"):
             anomalous = np.nan_to_num(score, nan=-np.inf) >= threshold
         anomalous &= ~np.isnan(score)
-        current = state.get if state.exists else (None, 0, False, 0)
-        last, run, sustained, starts = advance(rows["t15_us"].to_numpy(dtype=np.int64), anomalous, tuple(current), k)
-        state.update((last, run, sustained, starts))
+        new = np.column_stack([rows["exported_us"], rows["t15_us"], anomalous]).astype(np.int64)
+        *settled, recent = state.get if state.exists else (None, 0, False, 0, b"")
+        held = np.concatenate([np.frombuffer(recent, dtype=np.int64).reshape(-1, 3), new])
+        # Delivered twice, a row counts once; of two scores in one export the anomalous one is first.
+        held = np.unique(held, axis=0)
+        held = held[np.lexsort((-held[:, 2], held[:, 1], held[:, 0]))]
+        old = held[:, 0] < held[-1, 0] - SETTLED_AFTER
+        settled = advance(held[old, 1], held[old, 2] > 0, tuple(settled), k)
+        last, run, sustained, starts = advance(held[~old, 1], held[~old, 2] > 0, settled, k)
+        state.update((*settled, held[~old].tobytes()))
         yield pd.DataFrame(
             {"server": [key[0]], "last_us": [last], "run_length": [run], "is_sustained": [sustained], "event_starts": [starts]}
         )
@@ -85,9 +93,9 @@ def alert_state_stream(
     log_root: str,
     checkpoint: str,
     k: int = 8,
-    max_files_per_trigger: int | None = 1,
+    max_bytes_per_trigger: int = 1 << 30,
 ) -> StreamingQuery:
-    scores = table_stream(spark, source, "score_log", max_files_per_trigger).select(
+    scores = table_stream(spark, source, "score_log", max_bytes_per_trigger).select(
         "server",
         F.unix_micros("t15").alias("t15_us"),
         F.unix_micros("exported_at").alias("exported_us"),

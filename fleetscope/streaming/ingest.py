@@ -17,12 +17,12 @@ def ingest_stream(
     source: str,
     store: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_bytes_per_trigger: int = 1 << 30,
 ) -> StreamingQuery:
     """Validate each micro-batch; clean and quarantined rows land in ``store``
     under the batch's own folder. Late samples are kept: validity never depends on
     arrival time."""
-    raw = table_stream(spark, source, "metric_samples", max_files_per_trigger)
+    raw = table_stream(spark, source, "metric_samples", max_bytes_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_checked_samples(spread_for_parallelism(batch), batch_path(store, batch_id), mode="overwrite")

@@ -21,9 +21,9 @@ def merge_exports_stream(
     source: str,
     log_root: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_bytes_per_trigger: int = 1 << 30,
 ) -> StreamingQuery:
-    exports = table_stream(spark, source, "score_log", max_files_per_trigger)
+    exports = table_stream(spark, source, "score_log", max_bytes_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(merge_exports(batch), log_root, batch_id)
