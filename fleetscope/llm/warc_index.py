@@ -9,6 +9,7 @@ takes its range of the keys out of all runs and merges them with a loser tree.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import sys
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ def write_archives(
     html: str = "html",
     least_revisit_bytes: int = 0,
 ) -> None:
-    """Write one WARC record for each row into files under ``path``.
+    """Write one WARC record for each row into compressed files under ``path``.
 
     Of equal payloads of at least ``least_revisit_bytes`` the row with the smallest id is
     a response and the others revisit it; rows that repeat that id are responses too. A
@@ -95,13 +96,12 @@ def write_archives(
         F.lit("\r\n\r\n"),
         block,
     )
-    told.select(record.alias("value")).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    archives = told.select(record.alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+    archives.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """Offset, length, headers and block of every record of an archive."""
+    """Offset, length, headers and block of every record of an unpacked archive."""
     at = 0
     while at < len(content):
         body = content.index(b"\r\n\r\n", at) + 4
@@ -150,7 +150,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                found = [capture(name, *record) for record in records(bytes(content))]
+                found = [capture(name, *record) for record in records(gzip.decompress(content))]
                 found.sort(key=capture_order)
                 frame = pd.DataFrame(found, columns=NAMES).astype({"payload_bytes": "int64", "offset": "int64"})
                 yield frame.assign(place=range(len(frame)))
