@@ -116,8 +116,8 @@ def exposition_samples(snapshot: DataFrame, key: str = "server") -> DataFrame:
 
 
 def exposition_lines(samples: DataFrame) -> DataFrame:
-    """Text lines in publication order: per metric its HELP and TYPE lines, then its
-    samples ordered by server."""
+    """Text lines with their publication order: per metric its HELP and TYPE lines, then
+    its samples by server."""
     spark = samples.sparkSession
     header_rows = []
     for order, (name, kind, help_text, _, _) in enumerate(EXPOSITION_METRICS):
@@ -125,4 +125,4 @@ def exposition_lines(samples: DataFrame) -> DataFrame:
         header_rows.append((order, 1, "", f"# TYPE {name} {kind}"))
     headers = spark.createDataFrame(header_rows, "_order int, _kind int, _server string, line string")
     body = samples.select("_order", F.lit(2).alias("_kind"), F.col("exported_instance").alias("_server"), "line")
-    return headers.unionByName(body).orderBy("_order", "_kind", "_server").select("line")
+    return headers.unionByName(body)

@@ -12,7 +12,7 @@ from fleetscope.operators import alerting, detection, scores
 from fleetscope.operators.quantiles import exact_percentile
 from fleetscope.plans.common import DEFAULT
 from fleetscope.session import materialize, run_dir
-from fleetscope.sources import counters
+from fleetscope.sources import counters, storage
 from fleetscope.sources.tables import read_table
 from fleetscope.sources.text_sink import publish_lines
 
@@ -147,20 +147,48 @@ def build_snapshot(
     return alerting.alert_snapshot(last, events, starts, totals)
 
 
-def alert_snapshot_export(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
-    """Snapshot per server; stores the advanced counter, then publishes the exposition file."""
+def publish_alerts(spark: SparkSession, snapshot: DataFrame, target: str) -> None:
+    """Replace the exposition file at ``target`` by that of ``snapshot``."""
+    publish_lines(spark, alerting.exposition_lines(alerting.exposition_samples(snapshot)), target)
+
+
+def alert_on_results(
+    spark: SparkSession, results_dir: str, state_root: str, target: str, initial_totals: DataFrame | None = None
+) -> DataFrame:
+    """Alert on exactly what a scoring run wrote to ``results_dir``.
+
+    The counter under ``state_root`` is continued, or begun from ``initial_totals``, and
+    the exposition file at ``target`` replaced. Missing scores or last states fail; a
+    missing events table means that there were none.
+    """
+    scores = spark.read.parquet(f"{results_dir}/scores")
+    last = spark.read.parquet(f"{results_dir}/last_state")
+    events_path = f"{results_dir}/events"
+    events = spark.read.parquet(events_path) if storage.exists(spark, events_path) else scores.limit(0)
+    starts = materialize(detection.latest_event_start(scores), "event_starts")
+    totals = event_counts_update(spark, starts, state_root, initial_totals)
+    snapshot = materialize(alerting.alert_snapshot(last, detection.latest_event(events), starts, totals), "snapshot")
+    publish_alerts(spark, snapshot, target)
+    return snapshot
+
+
+def alert_snapshot_export(
+    spark: SparkSession,
+    data_dir: str,
+    config: DetectorConfig = DEFAULT,
+    state_root: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Snapshot per server; stores the advanced counter, then publishes the exposition file.
+
+    A run continues the counter under ``state_root``, or begins one from the stored
+    ``event_totals``. Without paths both outputs go to a folder of this run.
+    """
     folder = run_dir(spark, "alerts")
-    snapshot = build_snapshot(
-        spark,
-        current_scores(spark, data_dir),
-        f"{folder}/counter",
-        read_table(spark, data_dir, "event_totals"),
-        config,
-    )
-    path = f"{folder}/snapshot"
-    snapshot.write.parquet(path)
-    stored = spark.read.parquet(path)
-    publish_lines(spark, alerting.exposition_lines(alerting.exposition_samples(stored)), f"{folder}/alerts.prom")
+    totals = read_table(spark, data_dir, "event_totals")
+    built = build_snapshot(spark, current_scores(spark, data_dir), state_root or f"{folder}/counter", totals, config)
+    stored = materialize(built, "snapshot")
+    publish_alerts(spark, stored, target or f"{folder}/alerts.prom")
     return stored
 
 

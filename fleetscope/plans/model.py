@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import DetectorConfig
 from fleetscope.functions.labels import resource_of, severity_of
-from fleetscope.functions.names import column_name_of
 from fleetscope.operators import detection, features, forest, model_inputs, timeseries
 from fleetscope.operators.impute import column_medians, fill_global_median
 from fleetscope.operators.quantiles import exact_percentile
+from fleetscope.plans.alerting import alert_on_results
 from fleetscope.plans.common import DEFAULT
 from fleetscope.plans.preprocessing import metric_grid, wide_metrics
 from fleetscope.session import materialize, run_dir
@@ -184,6 +184,7 @@ def validate_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_forest(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     model = load_model(spark, data_dir)
+    check_model(model)
     stats = model_inputs.scaler_from_table(model.scaler, model.feature_names)
     aligned = model_inputs.align_features(_features(spark, data_dir, config, store_samples=False), model.feature_names)
     scaled = model_inputs.standardize(aligned, stats)
@@ -252,6 +253,14 @@ def score_detector(spark: SparkSession, data_dir: str, config: DetectorConfig =
     return score(spark, data_dir, data_dir, run_dir(spark, "scoring"), config)["scores"]
 
 
+def score_and_alert(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
+    """Score raw samples with the stored model and alert on exactly those results."""
+    folder = run_dir(spark, "score_and_alert")
+    score(spark, data_dir, data_dir, f"{folder}/results", config)
+    totals = read_table(spark, data_dir, "event_totals")
+    return alert_on_results(spark, f"{folder}/results", f"{folder}/counter", f"{folder}/alerts.prom", totals)
+
+
 def detect_in_sample(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     """Fit and score the same wide rows (no grid, no windows); flag the top share."""
     wide = wide_metrics(spark, data_dir, config, store=True)
@@ -273,7 +282,3 @@ def detect_in_sample(spark: SparkSession, data_dir: str, config: DetectorConfig
         F.lit(threshold).cast("double").alias("threshold"),
         F.coalesce(F.col("anomaly_score") >= F.lit(threshold), F.lit(False)).alias("is_anomaly"),
     )
-
-
-def scaled_feature_names(names) -> list[str]:
-    return [column_name_of(n) for n in names]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -68,9 +69,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+@lru_cache(maxsize=8)
+def _application_dir(root: str, application: str) -> str:
+    """This application's own folder under ``root``, removed when its JVM ends."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/fleetscope/{application}-{uuid.uuid4().hex}")
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return path.toString()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/fleetscope/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder. It lasts
+    as long as the application; results to keep belong in a folder of the caller's."""
+    own = _application_dir(checkpoint_root(spark).rstrip("/"), spark.sparkContext.applicationId)
+    return f"{own}/{job}/{uuid.uuid4().hex}"
 
 
 def ship_with_tasks(module) -> None:

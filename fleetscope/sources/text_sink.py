@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.sources import storage
 
+LINE_ORDER = ("_order", "_kind", "_server")
 
-def publish_lines(spark: SparkSession, lines: DataFrame, target: str) -> str:
+
+def publish_lines(spark: SparkSession, lines: DataFrame, target: str, order: Sequence[str] = LINE_ORDER) -> str:
     """Write the ``line`` column, in order, as one file at ``target``.
 
     One task writes the file (the output is one file by definition); the file
@@ -17,7 +20,7 @@ def publish_lines(spark: SparkSession, lines: DataFrame, target: str) -> str:
     """
     parent = target.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    lines.select("line").coalesce(1).write.text(staging)
+    lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(staging)
     parts = [n for n in storage.list_children(spark, staging) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {parts}")
