@@ -21,13 +21,19 @@ from fleetscope.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-# (bytes from, least ratio, largest ratio) of a whole document.
+# (bytes from, least ratio, largest ratio) of a whole document. The largest lies between
+# what prose and what base64 text of that length come to.
 LENGTH_BANDS = (
     (0, 0.0, 9.9),
-    (128, 0.40, 1.10),
-    (512, 0.36, 0.85),
-    (2048, 0.32, 0.75),
-    (16384, 0.26, 0.70),
+    (128, 0.40, 0.97),
+    (160, 0.40, 0.93),
+    (192, 0.40, 0.88),
+    (256, 0.40, 0.84),
+    (384, 0.40, 0.79),
+    (512, 0.36, 0.75),
+    (1024, 0.36, 0.69),
+    (2048, 0.32, 0.66),
+    (16384, 0.26, 0.62),
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = (0.25, 0.72)
