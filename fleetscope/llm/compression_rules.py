@@ -2,7 +2,7 @@
 
 Text that says the same thing over and over compresses far too well, and encoded or
 random data hardly at all. Both are told from prose by zstandard's ratio of compressed
-to plain bytes, over the whole document and over fixed chunks of it. Short texts
+to plain bytes, over the whole document and over chunks that cover all of it. Short texts
 compress less, so every length band has limits of its own.
 """
 
@@ -37,7 +37,7 @@ LENGTH_BANDS = (
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = (0.25, 0.72)
-# Share of a document's chunks that may lie outside the band.
+# Share of a document's bytes that may lie in chunks outside the band.
 ODD_CHUNK_SHARE = 0.25
 LEVEL = 3
 
@@ -64,18 +64,30 @@ def repeated_words(words: list[bytes], width: int = WINDOW) -> int:
     return total
 
 
+def length_limits(size: int) -> tuple[float, float]:
+    """Least and largest ratio of a text of ``size`` bytes."""
+    return LENGTH_BANDS[bisect_right([b[0] for b in LENGTH_BANDS], size) - 1][1:]
+
+
 def compression_verdict(raw: bytes, compressor) -> tuple[float, int, int, bool]:
-    """Whole-document ratio, chunks, chunks outside the band, and whether all is well."""
+    """Whole-document ratio, chunks, chunks outside the band, and whether all is well.
+
+    The last chunk is what the full ones leave, judged by the limits for its length.
+    """
     if not raw:
         return 0.0, 0, 0, True
     ratio = len(compressor.compress(raw)) / len(raw)
-    _, least, most = LENGTH_BANDS[bisect_right([b[0] for b in LENGTH_BANDS], len(raw)) - 1]
-    starts = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    odd = 0
+    least, most = length_limits(len(raw))
+    starts = range(0, len(raw), CHUNK_BYTES)
+    odd, odd_bytes = 0, 0
     for start in starts:
-        part = len(compressor.compress(raw[start : start + CHUNK_BYTES])) / CHUNK_BYTES
-        odd += not CHUNK_BAND[0] <= part <= CHUNK_BAND[1]
-    fine = least <= ratio <= most and odd <= ODD_CHUNK_SHARE * len(starts)
+        chunk = raw[start : start + CHUNK_BYTES]
+        part = ratio if len(starts) == 1 else len(compressor.compress(chunk)) / len(chunk)
+        low, high = CHUNK_BAND if len(chunk) == CHUNK_BYTES else length_limits(len(chunk))
+        if not low <= part <= high:
+            odd += 1
+            odd_bytes += len(chunk)
+    fine = least <= ratio <= most and odd_bytes <= ODD_CHUNK_SHARE * len(raw)
     return ratio, len(starts), odd, fine
 
 
