@@ -31,8 +31,6 @@ WORDS = SIDE * SIDE
 REACH = 2
 WIDTH = 16
 ROUNDS = 2
-# In every round each document trains on every sixteenth word, another one each time.
-STRIDE = 16
 BATCH = 1024
 RATE = 1.0
 CHUNK = 32768
@@ -154,7 +152,7 @@ def summed(docs: DataFrame, text: str, work: Callable[[Iterator[pd.Series]], tup
 
 
 def fit_network(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights trained on every document of the table."""
+    """Weights trained on every word of every document, once in each round."""
 
     def count(texts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
         known, total = WordIds(), np.zeros(WORDS)
@@ -168,7 +166,7 @@ def fit_network(docs: DataFrame, text: str = "text") -> np.ndarray:
     if not len(shares):
         return network.weights
     network.start_from(shares * WORDS * 100)
-    for turn in range(ROUNDS):
+    for _ in range(ROUNDS):
         start = network.weights
 
         def train(texts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
@@ -176,7 +174,6 @@ def fit_network(docs: DataFrame, text: str = "text") -> np.ndarray:
             for part in texts:
                 ids, _ = padded_ids(part, known)
                 at = np.nonzero(ids)[0]
-                at = at[(at + turn * STRIDE // ROUNDS) % STRIDE == 0]
                 np.random.default_rng(SEED).shuffle(at)
                 for first in range(0, len(at), BATCH):
                     own.predict(ids, at[first : first + BATCH], RATE)
