@@ -216,6 +216,20 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return dealt.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(_compare, "a long, b long")
 
 
+def rooted_fingerprints(marked: DataFrame) -> DataFrame:
+    """Every distinct fingerprint with its smallest ``doc_id`` and its component's ``root``."""
+    smallest = materialize(
+        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints"
+    )
+    roots = connected_components(fingerprint_links(smallest.select("fingerprint")))
+    return materialize(
+        smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+            "root", F.coalesce("root", "fingerprint")
+        ),
+        "rooted_fingerprints",
+    )
+
+
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Component of every document under links of at most two differing bits.
 
@@ -227,16 +241,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))).drop("text"),
         "fingerprints",
     )
-    smallest = materialize(
-        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints"
-    )
-    roots = connected_components(fingerprint_links(smallest.select("fingerprint")))
-    rooted = materialize(
-        smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        ),
-        "rooted_fingerprints",
-    )
+    rooted = rooted_fingerprints(marked)
     named = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
     of_print = materialize(rooted.join(named, "root").select("fingerprint", "component_id"), "print_components")
     return marked.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -245,9 +250,25 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one document of each near-duplicate group: that with the smallest id.
 
-    Columns stay as they are. Of rows that repeat an id one is kept. Rows without an
-    id are kept only where their whole group has none, and then one for the group.
+    Columns stay as they are. Of rows of a group that share this id one is kept; rows of
+    other groups stay, whatever their id. A row without an id is kept only where its
+    whole group has none, and then one for the group.
     """
-    first = group_near_duplicates(docs, doc_id, text)
-    keepers = first.select(F.col("component_id").alias("keeper_id")).distinct()
-    return docs.join(keepers, F.col(doc_id).eqNullSafe(F.col("keeper_id")), "left_semi").dropDuplicates([doc_id])
+    # Equal rows are in one group, so a row's hash tells its group's keeper.
+    row_hash = F.xxhash64(*[name for name, kind in docs.dtypes if "map<" not in kind])
+    marked = materialize(
+        with_fingerprint(
+            docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), row_hash.alias("keeper_hash"))
+        ).drop("text"),
+        "fingerprints",
+    )
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "keeper_hash")
+    firsts = marked.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    keepers = (
+        firsts.join(rooted_fingerprints(marked).select("fingerprint", "root"), "fingerprint")
+        .groupBy("root")
+        .agg(F.min("first").alias("first"))
+        .select("first.keeper_hash")
+    )
+    kept = docs.withColumn("keeper_hash", row_hash).join(keepers, "keeper_hash", "left_semi")
+    return kept.dropDuplicates(["keeper_hash", doc_id]).select(*docs.columns)
