@@ -12,7 +12,7 @@ from fleetscope.llm.compression_rules import apply_quality_rules
 from fleetscope.llm.host_runs import extract_main_text
 from fleetscope.llm.hyperplane_tree import mine_hard_negatives
 from fleetscope.llm.license_match import match_licenses
-from fleetscope.llm.masked_lm import fit_network, score_documents
+from fleetscope.llm.masked_lm import fit_network, score_documents, with_word_ids
 from fleetscope.llm.max_sketches import rank_documents
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.packing import place_pieces, tokenized_pieces
@@ -89,7 +89,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_documents(docs, fit_network(docs)).drop("text")
+    encoded = materialize(with_word_ids(docs).drop("text"), "word_ids")
+    return score_documents(encoded, fit_network(encoded))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ A small network predicts every word from the two words on either side of it. A t
 score is the sum of the logarithms of these conditional probabilities, which is high
 for fluent text and low for shuffled or foreign matter.
 
-Words are hashed to ids, so no vocabulary has to be kept. The network is trained where
-the text lies: in every round each task trains a copy on its own documents, and the new
-weights are the copies' average, weighted by the words they saw. The sums are made by
-partial aggregation, and the driver only gets one set of weights.
+Words are hashed to ids, so no vocabulary has to be kept; the ids are stored once, in two
+bytes a word, and serve counting, training and scoring. The network is trained where the
+text lies: each task trains a copy on every word of its own documents, and the weights are
+the copies' average, weighted by the words they saw. So they depend a little on how the
+documents are dealt to tasks. The sums are made by partial aggregation, and the driver
+only gets one set of weights.
 """
 
 from __future__ import annotations
@@ -25,13 +27,12 @@ from fleetscope.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-# A word id is a class and a member of it, each predicted by a softmax of 64.
-SIDE = 64
+# A word id is a class and a member of it, each predicted by a softmax of this size.
+SIDE = 96
 WORDS = SIDE * SIDE
 REACH = 2
 WIDTH = 16
-ROUNDS = 2
-BATCH = 1024
+BATCH = 16384
 RATE = 1.0
 CHUNK = 32768
 SEED = 5
@@ -47,16 +48,23 @@ class WordIds(dict):
         return found
 
 
-def padded_ids(texts: pd.Series, known: WordIds) -> tuple[np.ndarray, np.ndarray]:
+def with_word_ids(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``word_ids``, two bytes for each word of the whole text; none for a null text."""
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        known = WordIds()
+        words = (t.encode("utf-8", "replace").lower().split() if isinstance(t, str) else [] for t in texts)
+        return pd.Series([np.fromiter(map(known.__getitem__, w), "<u2", len(w)).tobytes() for w in words])
+
+    return docs.withColumn("word_ids", encode(text))
+
+
+def padded_ids(encoded: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row with gaps between them, and each text's word count."""
-    ids: list[int] = [0] * REACH
-    counts = []
-    for text in texts:
-        words = text.encode("utf-8", "replace").lower().split() if isinstance(text, str) else []
-        ids.extend(map(known.__getitem__, words))
-        ids.extend([0] * REACH)
-        counts.append(len(words))
-    return np.array(ids, dtype=np.int32), np.array(counts, dtype=np.int64)
+    gap = bytes(2 * REACH)
+    ids = np.frombuffer(gap + b"".join(part + gap for part in encoded), dtype="<u2")
+    return ids.astype(np.int32), np.array([len(part) // 2 for part in encoded], dtype=np.int64)
 
 
 class WindowNetwork:
@@ -69,8 +77,10 @@ class WindowNetwork:
     def __init__(self, weights: np.ndarray | None = None) -> None:
         sizes = [2 * WORDS * WIDTH, 2 * WIDTH * SIDE, SIDE, SIDE * 2 * WIDTH * SIDE, WORDS]
         if weights is None:
-            weights = np.zeros(sum(sizes), dtype=np.float32)
-            weights[: sizes[0]] = np.random.default_rng(SEED).standard_normal(sizes[0]) * 0.1
+            # Small but not zero everywhere, or the first words of a task would teach nothing.
+            rng = np.random.default_rng(SEED)
+            spread = [0.1, 0.01, 0.0, 0.01, 0.0]
+            weights = np.concatenate([rng.standard_normal(n) * scale for n, scale in zip(sizes, spread)])
         self.weights = weights.astype(np.float32)
         around, classes, class_bias, members, member_bias = np.split(self.weights, np.cumsum(sizes)[:-1])
         self.around = around.reshape(2, WORDS, WIDTH)
@@ -108,10 +118,13 @@ class WindowNetwork:
                 self.members[g] -= rate / len(rows) * (seen[rows].T @ slope)
                 self.member_bias[g] -= rate / len(rows) * slope.sum(axis=0) * min(1.0, len(rows) / SIDE)
         if rate:
+            places = np.arange(WIDTH)
             for side, step in ((0, -1), (1, 1)):
                 change = -rate / SIDE * back[:, side * WIDTH : (side + 1) * WIDTH]
-                for i in range(1, REACH + 1):
-                    np.add.at(self.around[side], ids[at + step * i], change)
+                near = np.concatenate([ids[at + step * i] for i in range(1, REACH + 1)]).astype(np.int64)
+                cells = (near[:, None] * WIDTH + places).ravel()
+                sums = np.bincount(cells, np.tile(change, (REACH, 1)).ravel(), minlength=WORDS * WIDTH)
+                self.around[side] += sums.reshape(WORDS, WIDTH).astype(np.float32)
         return score
 
 
@@ -129,13 +142,13 @@ def log_softmax(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[n
     return own - np.log(total), logits
 
 
-def summed(docs: DataFrame, text: str, work: Callable[[Iterator[pd.Series]], tuple[np.ndarray, float]]) -> np.ndarray:
-    """Average of the vectors that ``work`` makes of each task's texts, weighted by the
+def summed(encoded: DataFrame, work: Callable[[Iterator[pd.Series]], tuple[np.ndarray, float]]) -> np.ndarray:
+    """Average of the vectors that ``work`` makes of each task's word ids, weighted by the
     second value it gives. Its length depends on the network alone."""
     names = [f"v{i}" for i in range(SIDE)]
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vector, weight = work(batch[text] for batch in batches)
+        vector, weight = work(batch["word_ids"] for batch in batches)
         if weight:
             padded = np.pad(vector.astype(np.float64), (0, -len(vector) % SIDE)).reshape(-1, SIDE) * weight
             frame = pd.DataFrame(padded.astype(np.float32), columns=names)
@@ -144,60 +157,56 @@ def summed(docs: DataFrame, text: str, work: Callable[[Iterator[pd.Series]], tup
             yield frame
 
     schema = "place long, weight double, " + ", ".join(f"{n} float" for n in names)
-    sums = docs.select(text).mapInPandas(rows, schema).groupBy("place").agg(
+    sums = encoded.select("word_ids").mapInPandas(rows, schema).groupBy("place").agg(
         *[(F.sum(n) / F.sum("weight")).alias(n) for n in names]
     )
     table = sums.toPandas().sort_values("place")
     return table[names].to_numpy(np.float64).ravel()
 
 
-def fit_network(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights trained on every word of every document, once in each round."""
+def fit_network(encoded: DataFrame) -> np.ndarray:
+    """Weights trained on every word of every document of :func:`with_word_ids`."""
 
-    def count(texts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
-        known, total = WordIds(), np.zeros(WORDS)
-        for part in texts:
-            total += np.bincount(padded_ids(part, known)[0], minlength=WORDS)
+    def count(parts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
+        total = np.zeros(WORDS)
+        for part in parts:
+            total += np.bincount(padded_ids(part)[0], minlength=WORDS)
         total[0] = 0
         return total / max(total.sum(), 1), float(total.sum())
 
     network = WindowNetwork()
-    shares = summed(docs, text, count)
+    shares = summed(encoded, count)
     if not len(shares):
         return network.weights
     network.start_from(shares * WORDS * 100)
-    for _ in range(ROUNDS):
-        start = network.weights
-
-        def train(texts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
-            own, known, seen = WindowNetwork(start.copy()), WordIds(), 0
-            for part in texts:
-                ids, _ = padded_ids(part, known)
-                at = np.nonzero(ids)[0]
-                np.random.default_rng(SEED).shuffle(at)
-                for first in range(0, len(at), BATCH):
-                    own.predict(ids, at[first : first + BATCH], RATE)
-                seen += len(at)
-            return own.weights, float(seen)
-
-        trained = summed(docs, text, train)
-        if len(trained):
-            network = WindowNetwork(trained[: len(start)])
-    return network.weights
-
-
-def score_documents(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
+    start = network.weights
+
+    def train(parts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
+        own, seen = WindowNetwork(start.copy()), 0
+        for part in parts:
+            ids, _ = padded_ids(part)
+            at = np.nonzero(ids)[0]
+            np.random.default_rng(SEED).shuffle(at)
+            for first in range(0, len(at), BATCH):
+                own.predict(ids, at[first : first + BATCH], RATE)
+            seen += len(at)
+        return own.weights, float(seen)
+
+    return summed(encoded, train)[: len(start)].astype(np.float32)
+
+
+def score_documents(encoded: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (summed over every word of the whole text) and
-    ``per_word``, its mean, replacing input columns of those names.
+    ``per_word``, its mean, replacing input columns of those names and ``word_ids``.
 
     Null and empty texts have no words, likelihood 0 and a null mean. Equal texts score
     alike; an empty table gives an empty result.
     """
 
     @F.pandas_udf("n_words long, log_likelihood double")
-    def score(texts: pd.Series) -> pd.DataFrame:
+    def score(parts: pd.Series) -> pd.DataFrame:
         network = WindowNetwork(weights)
-        ids, counts = padded_ids(texts, WordIds())
+        ids, counts = padded_ids(parts)
         at = np.nonzero(ids)[0]
         scores = [np.zeros(1)]
         for first in range(0, len(at), CHUNK):
@@ -205,8 +214,9 @@ def score_documents(docs: DataFrame, weights: np.ndarray, text: str = "text") ->
         running, ends = np.cumsum(np.concatenate(scores)), np.cumsum(counts)
         return pd.DataFrame({"n_words": counts, "log_likelihood": running[ends] - running[ends - counts]})
 
-    kept = [c for c in docs.columns if c.lower() not in ("n_words", "log_likelihood", "per_word")]
-    found = docs.select(F.struct(*kept).alias("row"), score(text).alias("found"))
+    replaced = ("n_words", "log_likelihood", "per_word", "word_ids")
+    kept = [c for c in encoded.columns if c.lower() not in replaced]
+    found = encoded.select(F.struct(*kept).alias("row"), score("word_ids").alias("found"))
     return found.select(
         *[F.col("row").getField(c).alias(c) for c in kept],
         "found.n_words",

@@ -11,6 +11,7 @@ carry less evidence and are more numerous. Everything runs as column expressions
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,7 @@ ORDERED_Z = 0.549
 FALSE_FINDS = 0.001
 BINS_PER_UNIT = 20
 MASK = "[SECRET]"
+CHAPTER = 500
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -47,9 +49,8 @@ def spans_of(text: Column, pattern: str) -> Column:
 
     What lies between matches and the matches themselves add up to the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    kind = "array<struct<start:int,end:int,found:string>>"
+    none = F.array().cast(kind)
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -57,32 +58,42 @@ def spans_of(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    walked = F.aggregate(
-        F.slice(pairs, 1, F.size(found)),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        step,
-        lambda state: state["spans"],
-    )
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    def walk(pairs: Column) -> Column:
+        def chapter(state: Column, first: Column) -> Column:
+            # Adding to a list copies it, so lists are kept short and joined in the end.
+            start = F.struct(state["at"].alias("at"), none.alias("spans"))
+            return let(
+                F.aggregate(F.slice(pairs, first, CHAPTER), start, step),
+                lambda part: F.struct(
+                    part["at"].alias("at"), F.concat(state["parts"], F.array(part["spans"])).alias("parts")
+                ),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("parts"))
+        chapters = F.sequence(F.lit(1), F.size(pairs), F.lit(CHAPTER))
+        return F.aggregate(chapters, start, chapter, lambda state: F.flatten(state["parts"]))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
+    # The gap after the last match has none beside it.
+    return F.when(text.rlike(pattern), let(F.filter(pairs, lambda p: p["found"].isNotNull()), walk)).otherwise(none)
+
+
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` applied to a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), then), 1)
 
 
 def evidence(token: Column) -> Column:
-    """How far a string is from written language, in standard deviations."""
-    size = F.length(token)
+    """How far a string is from written language, in standard deviations.
+
+    The work grows with the string's length times the size of its alphabet.
+    """
     encoding = (
         F.when(F.lower(token).rlike("^[0-9a-f]+$") & ((token == F.lower(token)) | (token == F.upper(token))), HEX)
         .when(token.rlike("^[A-Z2-7]+$"), BASE32)
         .otherwise(BASE64)
     )
-    plain = F.when(encoding == HEX, F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
-    symbols = F.split(plain, "")
-    equal_pairs = F.aggregate(
-        symbols, F.lit(0), lambda total, c: total + size - F.length(F.replace(plain, c, F.lit(""))) - 1
-    ) / 2
-    coincidence = F.greatest(F.lit(LANGUAGE_COINCIDENCE), 2 / F.length(encoding))
-    expected = size * (size - 1) / 2 * coincidence
-    uniform = (expected - equal_pairs) / F.sqrt(expected)
-
     classes = F.regexp_replace(
         F.regexp_replace(F.regexp_replace(F.translate(token, "+/_-", ""), "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0"
     )
@@ -90,18 +101,42 @@ def evidence(token: Column) -> Column:
     changes = F.length(F.regexp_replace(classes, r"(.)\1*+", "x")) - 1
     runs = (changes - steps * LANGUAGE_CHANGES) / F.sqrt(steps * LANGUAGE_CHANGES * (1 - LANGUAGE_CHANGES))
 
-    values = F.transform(symbols, lambda c: F.instr(encoding, c).cast("double"))
-    mean = F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / size
-    centred = F.transform(values, lambda v: v - mean)
-    spread = F.aggregate(centred, F.lit(0.0), lambda total, v: total + v * v)
-    lagged = F.aggregate(
-        F.zip_with(F.slice(centred, 1, size - 1), F.slice(centred, 2, size - 1), lambda a, b: a * b),
-        F.lit(0.0),
-        lambda total, v: total + v,
-    )
-    correlation = F.when(spread > 0, F.abs(lagged) / spread).otherwise(1.0)
-    serial = (ORDERED_Z - F.atanh(F.least(correlation, F.lit(0.999)))) * F.sqrt(size - 3.0)
-    return (uniform + runs + serial) / sqrt(3)
+    def with_plain(code: Column) -> Column:
+        plain = F.when(code == HEX, F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
+        return let(F.struct(code.alias("code"), plain.alias("plain"), F.length(token).alias("size")), uniform_and_serial)
+
+    return (runs + let(encoding, with_plain)) / sqrt(3)
+
+
+def uniform_and_serial(given: Column) -> Column:
+    """Evidence of equal symbols and of neighbours, from ``code``, ``plain`` and ``size``."""
+    code, plain, size = given["code"], given["plain"], given["size"]
+    symbols = F.split(plain, "")
+
+    def pairs_of(total: Column, symbol: Column) -> Column:
+        many = size - F.length(F.replace(plain, symbol, F.lit("")))
+        return total + let(many.cast("long"), lambda n: n * (n - 1))
+
+    equal_pairs = F.aggregate(F.array_distinct(symbols), F.lit(0).cast("long"), pairs_of) / 2
+    coincidence = F.greatest(F.lit(LANGUAGE_COINCIDENCE), 2 / F.length(code))
+    expected = size.cast("double") * (size - 1) / 2 * coincidence
+    uniform = (expected - equal_pairs) / F.sqrt(expected)
+
+    def serial(centred: Column) -> Column:
+        spread = F.aggregate(centred, F.lit(0.0), lambda total, v: total + v * v)
+        lagged = F.aggregate(
+            F.zip_with(F.slice(centred, 1, size - 1), F.slice(centred, 2, size - 1), lambda a, b: a * b),
+            F.lit(0.0),
+            lambda total, v: total + v,
+        )
+        correlation = let(spread, lambda s: F.when(s > 0, F.abs(lagged) / s).otherwise(1.0))
+        return (ORDERED_Z - F.atanh(F.least(correlation, F.lit(0.999)))) * F.sqrt(size - 3.0)
+
+    def centre(values: Column) -> Column:
+        mean = F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / size
+        return let(mean, lambda m: let(F.transform(values, lambda v: v - m), serial))
+
+    return uniform + let(F.transform(symbols, lambda c: F.instr(code, c).cast("double")), centre)
 
 
 def scan(text: Column) -> Column:
