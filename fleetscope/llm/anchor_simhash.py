@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -68,8 +67,10 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return docs.withColumn(name, prints(text))
 
 
-@lru_cache(maxsize=1)
-def reach_tables() -> tuple[np.ndarray, list[np.ndarray]]:
+Reach = tuple[np.ndarray, list[np.ndarray]]
+
+
+def reach_tables() -> Reach:
     """Remainder of each high part, and by remainder the bit patterns that lead to an
     anchor needing 0, 1 or 2 bits beyond the covering radius (padded with -1)."""
 
@@ -96,13 +97,13 @@ def reach_tables() -> tuple[np.ndarray, list[np.ndarray]]:
     return high, tables
 
 
-def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(prints: np.ndarray, reach: Reach) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Home anchor of each fingerprint; row numbers and anchors of its other reach.
 
     Of two homes only the larger needs to be visited, so only anchors above the own
     home are listed.
     """
-    high, tables = reach_tables()
+    high, tables = reach
     whole = prints.view(np.uint64)
     steps: list[list[np.ndarray]] = []
     for block in range(3):
@@ -127,19 +128,6 @@ def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return home, np.concatenate(rows), np.concatenate(names)
 
 
-def _homes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        prints = batch["fingerprint"].to_numpy(np.int64)
-        yield pd.DataFrame({"anchor": anchors(prints)[0], "fingerprint": prints})
-
-
-def _visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        prints = batch["fingerprint"].to_numpy(np.int64)
-        _, rows, names = anchors(prints)
-        yield pd.DataFrame({"anchor": names, "fingerprint": prints[rows]})
-
-
 def near_pairs(prints: np.ndarray, home: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:
     """Links that join what lies within ``max_bits``, at most one per row.
 
@@ -190,8 +178,21 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     Only as many links are returned as connecting them takes, not all pairs.
     """
     schema = "anchor long, fingerprint long"
-    homes = materialize(prints.mapInPandas(_homes, schema), "anchor_homes")
-    visits = prints.mapInPandas(_visits, schema).join(homes.select("anchor").distinct(), "anchor", "left_semi")
+    reach = reach_tables()
+
+    def at_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = batch["fingerprint"].to_numpy(np.int64)
+            yield pd.DataFrame({"anchor": anchors(own, reach)[0], "fingerprint": own})
+
+    def visiting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = batch["fingerprint"].to_numpy(np.int64)
+            _, rows, names = anchors(own, reach)
+            yield pd.DataFrame({"anchor": names, "fingerprint": own[rows]})
+
+    homes = materialize(prints.mapInPandas(at_home, schema), "anchor_homes")
+    visits = prints.mapInPandas(visiting, schema).join(homes.select("anchor").distinct(), "anchor", "left_semi")
     members = materialize(
         homes.withColumn("home", F.lit(True)).unionByName(visits.withColumn("home", F.lit(False))),
         "anchor_members",

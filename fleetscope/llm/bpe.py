@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import sys
+from functools import cached_property
 
 import tiktoken
+from tokenizers import Tokenizer
 
 from fleetscope.session import ship_with_tasks
 
@@ -33,3 +35,22 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
     }
     return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+class TextEncoder:
+    """Token ids of whole texts. The fast tokenizer cannot split hundreds of thousands of
+    spaces or line feeds in a row; the slower one, which can, then takes the text."""
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self.fast = load_encoding(path)
+
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.thorough.encode(text, add_special_tokens=False).ids

@@ -16,12 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.bpe import load_encoding
+from fleetscope.llm.bpe import TextEncoder
 from fleetscope.session import materialize, ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -42,13 +41,13 @@ def tokenized_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding: tiktoken.Encoding = load_encoding(tokenizer)
+        encoder = TextEncoder(tokenizer)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
             for key, body in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode(body, allowed_special="all") if isinstance(body, str) else []
+                ids = encoder.encode(body) if isinstance(body, str) else []
                 ids = np.array([*ids, END_ID], dtype="<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
