@@ -93,41 +93,57 @@ class WindowNetwork:
         self.class_bias[:] = np.log(table.sum(axis=1) / table.sum())
         self.member_bias[:] = np.log(table / table.sum(axis=1, keepdims=True))
 
-    def surroundings(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        left = sum(self.around[0][ids[at - i]] for i in range(1, REACH + 1))
-        right = sum(self.around[1][ids[at + i]] for i in range(1, REACH + 1))
-        return np.concatenate([left, right], axis=1)
-
-    def predict(self, ids: np.ndarray, at: np.ndarray, rate: float = 0.0) -> np.ndarray:
-        """Log-probability of the words at ``at``; with a ``rate`` also learn from them."""
-        seen, word = self.surroundings(ids, at), ids[at]
-        group, member = word // SIDE, word % SIDE
+    def predict(self, ids: np.ndarray, rate: float = 0.0) -> np.ndarray:
+        """Log-probability of all words in a stretch of padded ids; with a ``rate`` also learn
+        from them. The stretch begins and ends with ``REACH`` ids that are not predicted."""
+        word = ids[REACH:-REACH]
+        at = np.nonzero(word)[0]
+        word, size = word[at], len(ids)
+        left, right = self.around[0][ids], self.around[1][ids]
+        left = sum(left[REACH - i : size - REACH - i] for i in range(1, REACH + 1))
+        right = sum(right[REACH + i : size - REACH + i] for i in range(1, REACH + 1))
+        seen = np.concatenate([left[at], right[at]], axis=1)
+        group, member = np.divmod(word, SIDE)
         score, slope = log_softmax(seen @ self.classes + self.class_bias, group, rate > 0)
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.uint16), kind="stable")
         cuts = np.searchsorted(group[order], np.arange(SIDE + 1))
+        sorted_seen, sorted_member, sorted_score = seen[order], member[order], score[order]
         if rate:
             back = slope @ self.classes.T
+            sorted_back = back[order]
             self.classes -= rate / len(at) * (seen.T @ slope)
             self.class_bias -= rate / len(at) * slope.sum(axis=0)
         for g in np.nonzero(np.diff(cuts))[0]:
-            rows = order[cuts[g] : cuts[g + 1]]
-            part, slope = log_softmax(seen[rows] @ self.members[g] + self.member_bias[g], member[rows], rate > 0)
-            score[rows] += part
+            rows = slice(cuts[g], cuts[g + 1])
+            own, many = sorted_seen[rows], cuts[g + 1] - cuts[g]
+            part, slope = log_softmax(own @ self.members[g] + self.member_bias[g], sorted_member[rows], rate > 0)
+            sorted_score[rows] += part
             if rate:
-                back[rows] += slope @ self.members[g].T
-                self.members[g] -= rate / len(rows) * (seen[rows].T @ slope)
-                self.member_bias[g] -= rate / len(rows) * slope.sum(axis=0) * min(1.0, len(rows) / SIDE)
+                sorted_back[rows] += slope @ self.members[g].T
+                self.members[g] -= rate / many * (own.T @ slope)
+                self.member_bias[g] -= rate / many * slope.sum(axis=0) * min(1.0, many / SIDE)
+        score[order] = sorted_score
         if rate:
-            places = np.arange(WIDTH)
+            back = np.zeros((size - 2 * REACH, 2 * WIDTH), dtype=np.float32)
+            back[at[order]] = sorted_back
+            cells = (ids[:, None] * WIDTH + np.arange(WIDTH, dtype=ids.dtype)).ravel()
             for side, step in ((0, -1), (1, 1)):
-                change = -rate / SIDE * back[:, side * WIDTH : (side + 1) * WIDTH]
-                near = np.concatenate([ids[at + step * i] for i in range(1, REACH + 1)]).astype(np.int64)
-                cells = (near[:, None] * WIDTH + places).ravel()
-                sums = np.bincount(cells, np.tile(change, (REACH, 1)).ravel(), minlength=WORDS * WIDTH)
-                self.around[side] += sums.reshape(WORDS, WIDTH).astype(np.float32)
+                change = np.zeros((size, WIDTH), dtype=np.float32)
+                for i in range(1, REACH + 1):
+                    change[REACH + step * i : size - REACH + step * i] += back[:, side * WIDTH : (side + 1) * WIDTH]
+                sums = np.bincount(cells, change.ravel(), minlength=WORDS * WIDTH).reshape(WORDS, WIDTH)
+                self.around[side] -= (rate / SIDE * sums).astype(np.float32)
         return score
 
 
+def stretches(ids: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Padded ids in overlapping pieces that predict every word once."""
+    for first in range(0, len(ids) - 2 * REACH, size):
+        piece = ids[first : first + size + 2 * REACH]
+        if piece[REACH:-REACH].any():
+            yield piece
+
+
 def log_softmax(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each row's chosen column, and the loss's slope if asked for."""
     logits -= logits.max(axis=1, keepdims=True)
@@ -184,12 +200,10 @@ def fit_network(encoded: DataFrame) -> np.ndarray:
     def train(parts: Iterator[pd.Series]) -> tuple[np.ndarray, float]:
         own, seen = WindowNetwork(start.copy()), 0
         for part in parts:
-            ids, _ = padded_ids(part)
-            at = np.nonzero(ids)[0]
-            np.random.default_rng(SEED).shuffle(at)
-            for first in range(0, len(at), BATCH):
-                own.predict(ids, at[first : first + BATCH], RATE)
-            seen += len(at)
+            ids, counts = padded_ids(part)
+            for piece in stretches(ids, BATCH):
+                own.predict(piece, RATE)
+            seen += counts.sum()
         return own.weights, float(seen)
 
     return summed(encoded, train)[: len(start)].astype(np.float32)
@@ -207,10 +221,7 @@ def score_documents(encoded: DataFrame, weights: np.ndarray) -> DataFrame:
     def score(parts: pd.Series) -> pd.DataFrame:
         network = WindowNetwork(weights)
         ids, counts = padded_ids(parts)
-        at = np.nonzero(ids)[0]
-        scores = [np.zeros(1)]
-        for first in range(0, len(at), CHUNK):
-            scores.append(network.predict(ids, at[first : first + CHUNK]).astype(np.float64))
+        scores = [np.zeros(1), *(network.predict(piece).astype(np.float64) for piece in stretches(ids, CHUNK))]
         running, ends = np.cumsum(np.concatenate(scores)), np.cumsum(counts)
         return pd.DataFrame({"n_words": counts, "log_likelihood": running[ends] - running[ends - counts]})
 
