@@ -12,7 +12,7 @@ from fleetscope.operators import alerting, detection, scores
 from fleetscope.operators.quantiles import exact_percentile
 from fleetscope.plans.common import DEFAULT
 from fleetscope.session import materialize, run_dir
-from fleetscope.sources import counters, storage
+from fleetscope.sources import counters, score_table, storage
 from fleetscope.sources.tables import read_table
 from fleetscope.sources.text_sink import publish_lines
 
@@ -24,9 +24,9 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_score_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export log into a keyed current-score table, stored and read back."""
-    path = f"{run_dir(spark, 'current_scores')}/current"
-    current_scores(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    root = run_dir(spark, "current_scores")
+    score_table.merge_into(read_table(spark, data_dir, "score_log"), root)
+    return score_table.current_scores(spark, root)
 
 
 def _flagged(spark, data_dir):

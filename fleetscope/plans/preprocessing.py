@@ -10,7 +10,9 @@ from fleetscope.functions.parsing import host_of
 from fleetscope.functions.timebuckets import floor_time
 from fleetscope.operators import cleaning, features, impute, timeseries
 from fleetscope.plans.common import DEFAULT, clean_samples, write_table
-from fleetscope.sources.tables import read_metric_samples
+from fleetscope.sources.delimited import read_delimited_samples
+from fleetscope.sources.samples import read_clean_samples, write_checked_samples
+from fleetscope.sources.tables import read_metric_samples, spread_for_parallelism, table_path
 
 
 def ingest_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,21 @@ def ingest_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_samples(spark, data_dir, store=True)
 
 
+def ingest_delimited(spark: SparkSession, files: str, target: str, sep: str = ";") -> DataFrame:
+    """Validate every record of a folder of delimited metric exports.
+
+    Clean and quarantined rows are stored under ``target``; returns the clean ones.
+    """
+    write_checked_samples(spread_for_parallelism(read_delimited_samples(spark, files, sep)), target)
+    return read_clean_samples(spark, target).drop("received_at")
+
+
+def import_delimited(spark: SparkSession, files: str, data_dir: str, sep: str = ";") -> None:
+    """Make a folder of delimited metric exports the ``metric_samples`` of a data folder, so
+    that every job can run on them."""
+    read_delimited_samples(spark, files, sep).write.parquet(table_path(data_dir, "metric_samples"))
+
+
 def coerce_sample_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed timestamp and value for every raw row, unparseable text as null."""
     return cleaning.coerce_sample_types(read_metric_samples(spark, data_dir))

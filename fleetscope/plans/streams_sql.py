@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetscope.plans.alerting_sql import MERGE_SCORE_EXPORTS_SQL
+from fleetscope.plans.alerting_sql import ALERT_SNAPSHOT_EXPORT_SQL, CURRENT_CTE, MERGE_SCORE_EXPORTS_SQL
 from fleetscope.plans.preprocessing_sql import CHECKED_CTE, INGEST_METRIC_SAMPLES_SQL
 
 INGEST_SAMPLES_STREAM_SQL = INGEST_METRIC_SAMPLES_SQL
@@ -46,3 +46,13 @@ SELECT server, max(CASE WHEN rn = 1 THEN t15 END) AS last_t15,
        bool_or(CASE WHEN rn = 1 THEN sus END) AS is_sustained,
        CAST(count(*) FILTER (WHERE start) AS BIGINT) AS event_starts
 FROM st GROUP BY server"""
+
+ALERT_SNAPSHOT_STREAM_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + ",\nbegun AS (SELECT server, count_if(event_start) AS n FROM started GROUP BY server),\nexported AS ("
+    + ALERT_SNAPSHOT_EXPORT_SQL
+    + """)
+SELECT x.* REPLACE (CAST(coalesce(e.event_start_total, 0) + n AS BIGINT) AS event_start_total)
+FROM exported x JOIN begun USING (server) LEFT JOIN event_totals e USING (server)"""
+)

@@ -8,8 +8,6 @@ A version that cannot be read fails the job; state is never silently reset.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.sources import storage
@@ -17,22 +15,9 @@ from fleetscope.sources import storage
 COUNTER_SCHEMA = "server string, event_start_total bigint"
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    found = []
-    for name in storage.list_children(spark, root):
-        if name.startswith("version="):
-            try:
-                k = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if storage.exists(spark, f"{root}/{name}/_SUCCESS"):
-                found.append(k)
-    return sorted(found)
-
-
 def load_counts(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
     """(version, counts); version 0 and an empty table when no state exists yet."""
-    found = versions(spark, root)
+    found = storage.versions(spark, root)
     if not found:
         return 0, spark.createDataFrame([], COUNTER_SCHEMA)
     k = found[-1]
@@ -47,11 +32,7 @@ def load_counts(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
 
 
 def save_counts(spark: SparkSession, counts: DataFrame, root: str, version: int) -> DataFrame:
-    """Write ``counts`` as ``version`` and return it read back."""
-    target = f"{root}/version={version}"
-    if storage.exists(spark, target):
-        raise RuntimeError(f"counter state version {version} already exists at {root}")
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    counts.select("server", "event_start_total").write.parquet(staging)
-    storage.rename(spark, staging, target)
-    return spark.read.parquet(target)
+    """Write ``counts`` as ``version`` and return it read back. Of two updates that write the
+    same version the second fails, and no start is lost unseen."""
+    state = counts.select("server", "event_start_total")
+    return spark.read.parquet(storage.write_version(state, root, version))

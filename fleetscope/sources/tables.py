@@ -1,4 +1,4 @@
-"""Named Parquet tables in a data folder, and raw metric files."""
+"""Named Parquet tables in a data folder."""
 
 from __future__ import annotations
 
@@ -49,23 +49,3 @@ def read_metric_samples(spark: SparkSession, data_dir: str, spread: bool = True)
     """
     raw = read_table(spark, data_dir, "metric_samples")
     return spread_for_parallelism(raw) if spread else raw
-
-
-def read_metrics_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Raw samples from delimited text with a header, every field read as text.
-
-    Columns are selected by name; no type is inferred. A file without
-    ``received_at`` gets a null one.
-    """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
-    missing = [c for c in RAW_SAMPLE_FIELDS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"metric file lacks columns {missing}")
-    received = (
-        F.col("received_at").cast("timestamp")
-        if "received_at" in raw.columns
-        else F.lit(None).cast("timestamp")
-    )
-    return raw.select(*[F.col(c).cast("string") for c in RAW_SAMPLE_FIELDS], received.alias("received_at"))

@@ -1,16 +1,16 @@
 """Per-server sustained-anomaly state over a stream of exported scores.
 
 A server's rows count in order of ``exported_at``, then ``t15``; a row is accepted only
-when its bucket is later than the last accepted one. Exports may arrive in any order,
-so rows of the last ``SETTLED_AFTER`` stay in the state and are folded anew with each
-micro-batch. Older ones are summed up in four numbers: last accepted bucket, current
-run of anomalous rows, whether the last accepted row was sustained, and the starts
-counted so far.
+when its bucket is later than the last accepted one. Exports may arrive in any order. A
+row that is passed over stays so whatever arrives later, so the state holds the accepted
+rows alone, at most one for each bucket, and they are folded anew with every micro-batch.
+Their times mostly grow by equal steps; stored as differences they take little room.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,41 +25,34 @@ from fleetscope.streaming.common import latest_per_key, run_until_caught_up, tab
 
 ship_with_tasks(sys.modules[__name__])
 
-# Microseconds; an export older than the newest by more than this is taken as it comes.
-SETTLED_AFTER = 60 * 86_400 * 1_000_000
-# ``recent`` holds exported_us, t15_us and the anomaly flag of each row as 64-bit integers.
-STATE_SCHEMA = "last_us long, run_length int, sustained boolean, event_starts long, recent binary"
+# ``accepted`` holds exported_us, t15_us and the anomaly flag of each row, see ``packed``.
+STATE_SCHEMA = "accepted binary"
 OUTPUT_SCHEMA = "server string, last_us long, run_length int, is_sustained boolean, event_starts long"
 
 
-def advance(
-    t15_us: np.ndarray,
-    anomalous: np.ndarray,
-    state: tuple[int | None, int, bool, int],
-    k: int,
-) -> tuple[int | None, int, bool, int]:
-    """Fold rows (already in processing order) into ``state``.
-
-    Accepted rows are those later than every earlier row, i.e. than the running
-    maximum, which equals the last accepted bucket.
-    """
-    last, run, sustained, starts = state
-    if len(t15_us) == 0:
-        return state
-    start = np.iinfo(np.int64).min if last is None else last
-    before = np.maximum.accumulate(np.concatenate([[start], t15_us[:-1]]))
-    accepted = t15_us > before
-    if not accepted.any():
-        return state
-    flags = anomalous[accepted]
-    # Run length after each accepted row: rows since the last non-anomalous one.
-    idx = np.arange(1, len(flags) + 1)
-    last_break = np.maximum.accumulate(np.where(~flags, idx, 0))
-    runs = np.where(last_break == 0, run + idx, idx - last_break)
-    now = runs >= k
-    prev = np.concatenate([[sustained], now[:-1]])
-    starts += int(np.count_nonzero(now & ~prev))
-    return int(t15_us[accepted][-1]), int(runs[-1]), bool(now[-1]), starts
+def packed(rows: np.ndarray) -> bytes:
+    return zlib.compress(np.diff(rows, axis=0, prepend=0).T.tobytes())
+
+
+def unpacked(held: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(held), dtype=np.int64).reshape(3, -1).T.cumsum(axis=0)
+
+
+def accepted_rows(rows: np.ndarray) -> np.ndarray:
+    """Rows later than every one before them, in processing order."""
+    # Delivered twice, a row counts once; of two scores in one export the anomalous one is first.
+    rows = np.unique(rows, axis=0)
+    rows = rows[np.lexsort((-rows[:, 2], rows[:, 1], rows[:, 0]))]
+    before = np.maximum.accumulate(np.concatenate([[np.iinfo(np.int64).min], rows[:-1, 1]]))
+    return rows[rows[:, 1] > before]
+
+
+def run_state(flags: np.ndarray, k: int) -> tuple[int, bool, int]:
+    """Anomalous rows at the end, whether these are ``k`` or more, and how often a run
+    reached ``k``."""
+    at = np.arange(1, len(flags) + 1)
+    runs = at - np.maximum.accumulate(np.where(flags, 0, at))
+    return int(runs[-1]), bool(runs[-1] >= k), int(np.count_nonzero(runs == k))
 
 
 def state_function(k: int):
@@ -71,17 +64,13 @@ def state_function(k: int):
             anomalous = np.nan_to_num(score, nan=-np.inf) >= threshold
         anomalous &= ~np.isnan(score)
         new = np.column_stack([rows["exported_us"], rows["t15_us"], anomalous]).astype(np.int64)
-        *settled, recent = state.get if state.exists else (None, 0, False, 0, b"")
-        held = np.concatenate([np.frombuffer(recent, dtype=np.int64).reshape(-1, 3), new])
-        # Delivered twice, a row counts once; of two scores in one export the anomalous one is first.
-        held = np.unique(held, axis=0)
-        held = held[np.lexsort((-held[:, 2], held[:, 1], held[:, 0]))]
-        old = held[:, 0] < held[-1, 0] - SETTLED_AFTER
-        settled = advance(held[old, 1], held[old, 2] > 0, tuple(settled), k)
-        last, run, sustained, starts = advance(held[~old, 1], held[~old, 2] > 0, settled, k)
-        state.update((*settled, held[~old].tobytes()))
+        if state.exists:
+            new = np.concatenate([unpacked(state.get[0]), new])
+        rows = accepted_rows(new)
+        state.update((packed(rows),))
+        run, sustained, starts = run_state(rows[:, 2] > 0, k)
         yield pd.DataFrame(
-            {"server": [key[0]], "last_us": [last], "run_length": [run], "is_sustained": [sustained], "event_starts": [starts]}
+            {"server": [key[0]], "last_us": [rows[-1, 1]], "run_length": [run], "is_sustained": [sustained], "event_starts": [starts]}
         )
 
     return update

@@ -1,10 +1,7 @@
 """Score exports merged into the current-score table as they arrive.
 
-Each micro-batch is reduced to its latest export per (server, t15) and logged
-under its batch id; the current table merges the log by greatest ``exported_at``.
-The merge is idempotent and order-free, so replays and any batching give the same
-table, and an export never replaces a later one. ``compact`` folds the log into
-one base so reads stay proportional to the table, not its history.
+Each micro-batch rewrites only the partitions that it has buckets of. The merge takes the
+latest export of a bucket, so replays and any batching give the same table.
 """
 
 from __future__ import annotations
@@ -12,30 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.operators.scores import SCORE_COLUMNS, merge_exports
-from fleetscope.streaming.common import run_until_caught_up, table_stream, write_batch
+from fleetscope.sources.score_table import merge_into
+from fleetscope.streaming.common import run_until_caught_up, table_stream
 
 
 def merge_exports_stream(
     spark: SparkSession,
     source: str,
-    log_root: str,
+    root: str,
     checkpoint: str,
     max_bytes_per_trigger: int = 1 << 30,
 ) -> StreamingQuery:
     exports = table_stream(spark, source, "score_log", max_bytes_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(merge_exports(batch), log_root, batch_id)
+        merge_into(batch, root)
 
     return run_until_caught_up(exports, handle, checkpoint)
-
-
-def current_scores(spark: SparkSession, log_root: str) -> DataFrame:
-    return merge_exports(spark.read.parquet(log_root).select(*SCORE_COLUMNS))
-
-
-def compact(spark: SparkSession, log_root: str, target: str) -> DataFrame:
-    """Write the merged current table to ``target`` (a new base for later reads)."""
-    current_scores(spark, log_root).write.parquet(target)
-    return spark.read.parquet(target)
