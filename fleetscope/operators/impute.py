@@ -14,7 +14,7 @@ literals, so there is no join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,14 +86,18 @@ def fill_global_median(
     return _replace(grid, exprs)
 
 
-def impute(grid: DataFrame, store_stage: bool = True) -> DataFrame:
+def impute(grid: DataFrame, store_stage: bool = True, names: Mapping[str, str] | None = None) -> DataFrame:
     """Stages 1 to 4 in order.
 
+    ``names`` gives the metric of each column where columns are not named after metrics.
     With ``store_stage`` the stage-3 grid is written to the shared checkpoint
     folder before the median passes, so they and the final projection read it
     instead of recomputing the windows.
     """
-    staged = fill_group_median(forward_fill(fill_zero(grid)))
+    names = {c: c for c in metric_columns(grid)} if names is None else names
+    disk = [c for c, name in names.items() if disk_columns([name])]
+    carried = [c for c, name in names.items() if carried_columns([name])]
+    staged = fill_group_median(forward_fill(fill_zero(grid, disk), carried), carried)
     if store_stage:
         staged = materialize(staged, "imputed_stage3")
     return fill_global_median(staged)

@@ -127,12 +127,13 @@ def dominant_feature(features: DataFrame, means: Sequence[dict]) -> F.Column:
     """Name of the model feature furthest from its batch mean.
 
     Null values are skipped; a tie goes to the earlier feature (largest negated
-    position); no candidate gives null. Built as ``array_max`` over structs.
+    position); no candidate gives null. Built as ``array_max`` over structs. An entry of
+    ``means`` may name its ``column`` where that does not follow from the feature's name.
     """
     present = set(features.columns)
     candidates = []
     for m in means:
-        c = column_name_of(m["feature"])
+        c = m.get("column") or column_name_of(m["feature"])
         if c not in present or m["mean"] is None:
             continue
         value = F.col(c).cast("double")

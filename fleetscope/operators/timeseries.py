@@ -43,16 +43,7 @@ def metric_series(bucketed: DataFrame, metric: str) -> DataFrame:
     return bucketed.where(F.col("metric") == F.lit(metric)).select("t15", "instance", "value")
 
 
-def discover_metrics(samples: DataFrame, limit: int = 1000) -> list[str]:
-    """Distinct metric names, for callers that pivot every metric present."""
-    names = [r[0] for r in samples.select("metric").distinct().limit(limit + 1).collect() if r[0] is not None]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct metrics; pass the metric list explicitly")
-    return sorted(names)
-
-
-def _pivot(df: DataFrame, metrics: Sequence[str], value_agg) -> DataFrame:
-    mapping = column_names_for(metrics)
+def _pivot(df: DataFrame, mapping: dict[str, str], value_agg) -> DataFrame:
     ordered = sorted(mapping.items(), key=lambda kv: kv[1])
     aggs = [value_agg(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(c) for m, c in ordered]
     return (
@@ -65,15 +56,19 @@ def _pivot(df: DataFrame, metrics: Sequence[str], value_agg) -> DataFrame:
 
 def pivot_metrics(bucketed: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Bucket means (long) to one row per (instance, t15), one column per metric."""
-    return _pivot(bucketed, metrics, F.max)
+    return _pivot(bucketed, column_names_for(metrics), F.max)
 
 
-def wide_from_samples(samples: DataFrame, metrics: Sequence[str], every_seconds: int = 900) -> DataFrame:
+def wide_from_samples(
+    samples: DataFrame, metrics: Sequence[str] | dict[str, str], every_seconds: int = 900
+) -> DataFrame:
     """Bucket, average and pivot clean samples in one aggregation, and add ``ip``.
 
+    ``metrics`` may map each metric to a column name of the caller's.
     Equal to ``pivot_metrics(bucket_means(samples))``, with one shuffle instead of two.
     """
-    wide = _pivot(with_bucket(samples, every_seconds), metrics, F.avg)
+    mapping = metrics if isinstance(metrics, dict) else column_names_for(metrics)
+    wide = _pivot(with_bucket(samples, every_seconds), mapping, F.avg)
     return wide.select("t15", "instance", host_of("instance").alias("ip"), *wide.columns[2:])
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fleetscope.config import DetectorConfig
 from fleetscope.functions.labels import resource_of, severity_of
 from fleetscope.operators import detection, features, forest, model_inputs, timeseries
-from fleetscope.operators.impute import column_medians, fill_global_median
+from fleetscope.operators.impute import column_medians, fill_global_median, impute
 from fleetscope.operators.quantiles import exact_percentile
 from fleetscope.plans.alerting import alert_on_results
-from fleetscope.plans.common import DEFAULT
+from fleetscope.plans.common import DEFAULT, clean_samples
 from fleetscope.plans.preprocessing import metric_grid, wide_metrics
 from fleetscope.session import materialize, run_dir
 from fleetscope.sources.model_store import StoredModel, load_model, save_model
@@ -42,7 +42,7 @@ def _feature_cols(df: DataFrame) -> list[str]:
 def select_baseline_features(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     """Feature rows of the listed baseline hosts, any port."""
     hosts = model_inputs.listed_hosts(read_table(spark, data_dir, "baseline_hosts"))
-    return model_inputs.select_baseline(_features(spark, data_dir, config, store_samples=False, hosts=hosts), hosts)
+    return _features(spark, data_dir, config, store_samples=False, hosts=hosts)
 
 
 def eligible_instances(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
@@ -55,7 +55,7 @@ def training_rows(spark: SparkSession, data_dir: str, config: DetectorConfig = D
     with warm-up rows dropped. Rows are checkpointed for the passes that follow."""
     hosts = model_inputs.listed_hosts(read_table(spark, data_dir, "baseline_hosts"))
     feats = _features(spark, data_dir, config, store_samples=store_samples, hosts=hosts)
-    base = materialize(model_inputs.select_baseline(feats, hosts), "base")
+    base = materialize(feats, "base")
     eligible = model_inputs.eligible_instances(base, config.min_points)
     good = materialize(eligible.select("instance"), "eligible")
     rows = features.drop_warmup(base.join(good, "instance", "left_semi"), _feature_cols(base))
@@ -77,6 +77,27 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, config: DetectorCon
     return forest.fit_forest(scaled, cols, ("instance", "t15"), config.n_trees, config.max_samples, config.random_seed)
 
 
+def describe_model(config: DetectorConfig, threshold: float, names: list[str], hosts: DataFrame, good: DataFrame) -> dict:
+    """The row of ``model_info`` for a detector trained now."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return {
+        "model_id": int(now.timestamp() * 1000),
+        "trained_at": now,
+        "threshold": float(threshold),
+        "percentile": int(config.percentile),
+        "contamination": float(config.contamination),
+        "window_rows": int(config.window_rows),
+        "sustain_rows": int(config.sustain_rows),
+        "min_points": int(config.min_points),
+        "n_trees": int(config.n_trees),
+        "max_samples": int(config.max_samples),
+        "random_seed": int(config.random_seed),
+        "feature_names": names,
+        "baseline_ips": sorted(r.h for r in hosts.collect()),
+        "good_instances": sorted(r.instance for r in good.collect()),
+    }
+
+
 def train(spark: SparkSession, data_dir: str, model_dir: str, config: DetectorConfig = DEFAULT) -> dict:
     """Train end to end and store the model tables in ``model_dir``."""
     rows, hosts, good = training_rows(spark, data_dir, config, store_samples=True)
@@ -91,22 +112,7 @@ def train(spark: SparkSession, data_dir: str, model_dir: str, config: DetectorCo
     # Written once: the percentile search reads the scores several times.
     scored = materialize(forest.score_forest(scaled, stored_forest, cols, psi, config.n_trees), "train_scores")
     threshold, _ = exact_percentile(scored, "anomaly_score", config.percentile / 100.0)
-    info = {
-        "model_id": int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000),
-        "trained_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        "threshold": float(threshold),
-        "percentile": int(config.percentile),
-        "contamination": float(config.contamination),
-        "window_rows": int(config.window_rows),
-        "sustain_rows": int(config.sustain_rows),
-        "min_points": int(config.min_points),
-        "n_trees": int(config.n_trees),
-        "max_samples": int(config.max_samples),
-        "random_seed": int(config.random_seed),
-        "feature_names": cols,
-        "baseline_ips": sorted(r.h for r in hosts.collect()),
-        "good_instances": sorted(r.instance for r in good.collect()),
-    }
+    info = describe_model(config, threshold, cols, hosts, good)
     save_model(spark, model_dir, info, model_inputs.scaler_frame(spark, stats), stored_forest)
     return {**info, "training_rows": n_rows}
 
@@ -216,6 +222,11 @@ def score_rows(spark: SparkSession, feats: DataFrame, model: StoredModel) -> Dat
         scorer(*scaled_inputs).alias("anomaly_score"),
         model_inputs.dominant_feature(feats, means).alias("dominant_metric"),
     )
+    return judge_scores(scored, threshold, int(model.info["sustain_rows"]))
+
+
+def judge_scores(scored: DataFrame, threshold: float, sustain_rows: int) -> DataFrame:
+    """Flags, resource and severity of scored rows with their ``dominant_metric``."""
     flagged = scored.withColumns(
         {
             "server": F.col("instance"),
@@ -224,13 +235,23 @@ def score_rows(spark: SparkSession, feats: DataFrame, model: StoredModel) -> Dat
             "is_anomaly": F.coalesce(F.col("anomaly_score") >= F.lit(threshold), F.lit(False)),
         }
     )
-    sustained = detection.flag_sustained(flagged, int(model.info["sustain_rows"]), key="instance")
+    sustained = detection.flag_sustained(flagged, sustain_rows, key="instance")
     return sustained.select(
         "t15", "instance", "ip", "server", "status", "anomaly_score", "threshold", "is_anomaly", "is_sustained",
         "dominant_metric", resource_of("dominant_metric").alias("resource"), severity_of("anomaly_score").alias("severity"),
     )
 
 
+def store_results(scores: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write scores, events (every sustained row) and the latest state of each server."""
+    spark = scores.sparkSession
+    scores.write.parquet(f"{out_dir}/scores")
+    stored = spark.read.parquet(f"{out_dir}/scores")
+    stored.where("is_sustained").write.parquet(f"{out_dir}/events")
+    detection.latest_state(stored).write.parquet(f"{out_dir}/last_state")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("scores", "events", "last_state")}
+
+
 def score(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, config: DetectorConfig = DEFAULT) -> dict:
     """Score every grid row of ``data_dir`` with the model in ``model_dir``; write
     scores, events (every sustained row) and the latest state per server."""
@@ -240,12 +261,7 @@ def score(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, conf
     feats = materialize(_features(spark, data_dir, config, store_samples=True, window=window), "feats")
     if feats.isEmpty():
         raise ValueError("no feature rows to score")
-    score_rows(spark, feats, model).write.parquet(f"{out_dir}/scores")
-    scores = spark.read.parquet(f"{out_dir}/scores")
-    scores.where("is_sustained").write.parquet(f"{out_dir}/events")
-    detection.latest_state(scores).write.parquet(f"{out_dir}/last_state")
-    return {"scores": scores, "events": spark.read.parquet(f"{out_dir}/events"),
-            "last_state": spark.read.parquet(f"{out_dir}/last_state")}
+    return store_results(score_rows(spark, feats, model), out_dir)
 
 
 def score_detector(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
@@ -261,6 +277,65 @@ def score_and_alert(spark: SparkSession, data_dir: str, config: DetectorConfig =
     return alert_on_results(spark, f"{folder}/results", f"{folder}/counter", f"{folder}/alerts.prom", totals)
 
 
+def train_and_score(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, config: DetectorConfig = DEFAULT
+) -> dict[str, DataFrame]:
+    """Train on the baseline hosts and score every server with that same model.
+
+    The detector uses whatever metrics the samples have; none is required, and features
+    carry the metrics' own names. Model tables go to ``model_dir``, scores, events and last
+    states to ``out_dir``. The threshold is the percentile of the baseline hosts' scores,
+    without the rows that a window cannot fill. Fails when no such row remains.
+    """
+    samples = clean_samples(spark, data_dir, store=True)
+    metrics = sorted(r["metric"] for r in samples.select("metric").distinct().collect())
+    # Metric names may hold anything, so columns are numbered in their order.
+    columns = {metric: f"m{i:05d}" for i, metric in enumerate(metrics)}
+    if not columns:
+        raise ValueError("no training rows remain: there is no valid sample")
+    grid = timeseries.fill_time_gaps(
+        timeseries.wide_from_samples(samples, columns, config.bucket_seconds), config.bucket_seconds
+    )
+    grid = impute(grid, names={column: metric for metric, column in columns.items()})
+    feats = materialize(features.window_features(grid, config.window_rows, "lenient"), "all_features")
+    cols = _feature_cols(feats)
+    labels = [f"{statistic}_{metric}" for statistic in features.STATISTICS for metric in metrics]
+
+    hosts = model_inputs.listed_hosts(read_table(spark, data_dir, "baseline_hosts"))
+    base = model_inputs.select_baseline(feats, hosts)
+    good = materialize(model_inputs.eligible_instances(base, config.min_points).select("instance"), "eligible")
+    rows = features.drop_warmup(base.join(good, "instance", "left_semi"), cols)
+    stats = model_inputs.feature_moments(rows, cols)
+    scaled = materialize(model_inputs.standardize(rows, stats), "scaled")
+    psi = min(config.max_samples, scaled.count())
+    keys = ("instance", "t15")
+    fitted = materialize(forest.fit_forest(scaled, cols, keys, config.n_trees, psi, config.random_seed), "fitted")
+
+    aligned = model_inputs.align_features(feats, cols)
+    means = [
+        m | {"column": column, "feature": label}
+        for m, column, label in zip(model_inputs.feature_means(aligned, cols), cols, labels)
+    ]
+    scorer = forest.forest_scorer(spark, forest.forest_arrays(fitted, config.n_trees, psi), psi)
+    inputs = [(F.coalesce(s["feature"], F.lit(0.0)) - s["mean"]) / s["scale"] for s in stats]
+    explained = model_inputs.dominant_feature(feats, means).alias("dominant_metric")
+    filled = F.col(cols[0]).isNotNull().alias("filled")
+    scored = materialize(feats.select(*FEATURE_IDS, scorer(*inputs).alias("anomaly_score"), explained, filled), "scored")
+    trained_on = model_inputs.select_baseline(scored.where("filled"), hosts).join(good, "instance", "left_semi")
+    threshold, _ = exact_percentile(trained_on, "anomaly_score", config.percentile / 100.0)
+
+    named = [s | {"feature": label} for s, label in zip(stats, labels)]
+    info = describe_model(config, threshold, labels, hosts, good)
+    save_model(spark, model_dir, info, model_inputs.scaler_frame(spark, named), fitted)
+    return store_results(judge_scores(scored.drop("filled"), threshold, config.sustain_rows), out_dir)
+
+
+def train_and_score_detector(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
+    """Train and score in one run; returns the stored scores."""
+    folder = run_dir(spark, "train_and_score")
+    return train_and_score(spark, data_dir, f"{folder}/model", f"{folder}/results", config)["scores"]
+
+
 def detect_in_sample(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     """Fit and score the same wide rows (no grid, no windows); flag the top share."""
     wide = wide_metrics(spark, data_dir, config, store=True)
