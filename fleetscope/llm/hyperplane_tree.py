@@ -320,26 +320,35 @@ def first_partners(tree: Regions, dealt: DataFrame, queries: DataFrame, same_lab
 
 
 def mine_hard_negatives(
-    vectors: DataFrame, anchors: str, positives: int = 5, negatives: int = 3, lowest: int = 50, highest: int = 95
+    vectors: DataFrame,
+    anchors: str,
+    positives: int = 5,
+    negatives: int = 3,
+    lowest: int = 50,
+    highest: int = 95,
+    steps: int = 256,
 ) -> DataFrame:
     """The first hard negatives for every anchor and each of its positives.
 
-    ``vectors`` has ``vec_id``, a whole-number ``label`` and ``vector``, an array of whole
-    numbers; ``anchors`` is a condition on these. The score of two vectors is their inner
-    product; higher scores come first, ties go to the smaller id. An anchor's positives
+    ``vectors`` has ``vec_id``, a whole-number ``label`` and ``vector``, an array of numbers;
+    ``anchors`` is a condition on the first two. Components count in whole steps of which
+    ``steps`` make one, rounded down, so scores are exact and do not depend on the order of
+    summing. The score of two vectors is their inner product in these steps; higher scores come first, ties go to the smaller id. An anchor's positives
     are its first partners of the same label. Its hard negatives for one of them are the
     first vectors of another label whose score lies between ``lowest`` and ``highest``
     percent of the positive's.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``,
-    ``positive_score`` and ``negative_score``. Rows with a null id, label, vector or
-    component take no part, rows repeated as a whole count once, and a vector is never a
+    ``positive_score`` and ``negative_score``. Rows with a null id, label or vector,
+    or a null or non-finite component, take no part, rows repeated as a whole count once, and a vector is never a
     partner of its own id. A shorter vector counts as if zeros followed. An empty table
     gives an empty result.
     """
-    sound = "vec_id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
-    usable = vectors.where(sound).select(
-        F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("vector").cast("array<long>")
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite).select(
+        F.col("vec_id").cast("long"),
+        F.col("label").cast("long"),
+        F.transform("vector", lambda x: F.floor(x.cast("double") * steps)).alias("vector"),
     )
     # Without repeated rows a hash of the row can name it, and deals copies of a vector out.
     points = usable.withColumn("key", F.xxhash64("vec_id", "label", "vector")).dropDuplicates(["key"])

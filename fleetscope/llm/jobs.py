@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetscope.llm.anchor_simhash import group_near_duplicates
 from fleetscope.llm.compression_rules import apply_quality_rules
 from fleetscope.llm.host_runs import extract_main_text
-from fleetscope.llm.hyperplane_tree import mine_hard_negatives
 from fleetscope.llm.license_match import match_licenses
 from fleetscope.llm.masked_lm import fit_network, score_documents, with_word_ids
 from fleetscope.llm.max_sketches import rank_documents
@@ -121,21 +120,6 @@ def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_documents(docs, read_table(spark, data_dir, "benchmark"))
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for every fiftieth vector, in steps of 1/256.
-
-    Every seventh vector is moved to the next of the ten labels, so that some negatives
-    are as near as positives.
-    """
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return mine_hard_negatives(
-        vectors.where(finite).select("vec_id", moved.alias("label"), steps.alias("vector")), "vec_id % 50 = 0"
-    )
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a third of the labelled ones is held out from learning."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

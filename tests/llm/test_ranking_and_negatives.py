@@ -109,15 +109,22 @@ def test_hard_negatives_equal_comparing_everything(spark, monkeypatch, large):
     rows = [(i, int(rng.integers(4)), [int(x) for x in v]) for i, v in enumerate(vectors)]
     odd = [(900, None, [1] * 8), (901, 1, None), (902, 1, [1, None]), (None, 1, [1] * 8), rows[20]]
     table = spark.createDataFrame([(*r, "own") for r in rows + odd], "vec_id long, label int, vector array<long>, key string")
-    found = mine_hard_negatives(table.repartition(4), "vec_id % 10 = 0")
+    found = mine_hard_negatives(table.repartition(4), "vec_id % 10 = 0", steps=1)
     assert sorted(tuple(r) for r in found.collect()) == brute_negatives(rows, 10)
 
 
+def test_components_count_in_steps(spark):
+    rows = [(0, 1, [1.0, -0.3]), (1, 1, [1.9, 0.0]), (2, 2, [1.3, 0.5]), (3, 2, [float("nan"), 1.0]), (4, 2, [float("inf")])]
+    table = spark.createDataFrame(rows, "vec_id long, label int, vector array<double>")
+    found = mine_hard_negatives(table, "vec_id = 0", steps=10)
+    assert [tuple(r) for r in found.collect()] == [(0, 1, 1, 2, 190, 115)]
+
+
 def test_hard_negatives_of_few_rows(spark):
     schema = "vec_id long, label int, vector array<long>"
-    assert mine_hard_negatives(spark.createDataFrame([], schema), "true").collect() == []
+    assert mine_hard_negatives(spark.createDataFrame([], schema), "true", steps=1).collect() == []
     rows = [(0, 1, [5, 5]), (1, 1, [4, 4]), (2, 2, [3, 3]), (3, 2, [4, 4]), (4, 2, [1])]
-    found = mine_hard_negatives(spark.createDataFrame(rows, schema), "vec_id = 0").collect()
+    found = mine_hard_negatives(spark.createDataFrame(rows, schema), "vec_id = 0", steps=1).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2, 40, 30)]
 
 
