@@ -10,14 +10,22 @@ values at the wanted ranks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators.ranks import with_running_totals
 from fleetscope.session import materialize
 
 
+def position(p: float) -> Column:
+    """``p (n - 1)`` from whole numbers, so that a rank is hit exactly: 0.97 has no exact
+    double."""
+    share = Fraction(p).limit_denominator(10_000)
+    return F.lit(share.numerator) * (F.col("n") - 1) / F.lit(share.denominator)
+
+
 def percentile_table(df: DataFrame, value: str, percentages: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Linear-interpolated percentiles of ``value``: one row per group with its columns,
     ``n`` and ``p0``, ``p1``, ... in the order of ``percentages``.
@@ -45,14 +53,14 @@ def percentile_table(df: DataFrame, value: str, percentages: Sequence[float], by
     end = F.col("upto") - F.col("start")
     picks = []
     for i, p in enumerate(percentages):
-        q = F.lit(float(p)) * (F.col("n") - 1)
+        q = position(p)
         for side, rank in (("low", F.floor(q)), ("high", F.ceil(q))):
             here = (rank < end) & (rank >= end - F.col("many"))
             picks.append(F.max(F.when(here, F.col("value"))).alias(f"{side}{i}"))
     picked = placed.groupBy(*by).agg(F.first("n").alias("n"), *picks)
 
     def between(i: int, p: float):
-        q = F.lit(float(p)) * (F.col("n") - 1)
+        q = position(p)
         low, high = F.col(f"low{i}"), F.col(f"high{i}")
         return F.when(low == high, low).otherwise(low + (q - F.floor(q)) * (high - low)).alias(f"p{i}")
 
