@@ -149,17 +149,35 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*kept, "place.sequence_id", "place.offset")
 
 
+def shortened(ids: pd.Series) -> pd.Series:
+    """Ids in two bytes each where all of a piece fit, after a byte that tells their width."""
+
+    def shorten(held: bytes) -> bytes:
+        wide = np.frombuffer(held, dtype="<u4")
+        return b"\x02" + wide.astype("<u2").tobytes() if wide.max(initial=0) < 1 << 16 else b"\x04" + held
+
+    return ids.map(shorten)
+
+
+def joined(pieces: pd.Series) -> pd.Series:
+    """Ids of all pieces of a sequence one after the other, in four bytes each again."""
+    return pieces.map(
+        lambda parts: b"".join(np.frombuffer(p, dtype=f"<u{p[0]}", offset=1).astype("<u4").tobytes() for p in parts)
+    )
+
+
 def packed_sequences(placed: DataFrame) -> DataFrame:
     """Assemble sequences: ``sequence_id``, ``ids`` as one binary, ``n_tokens`` and the
     ``documents`` in it. A sequence gathers no more than its capacity."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
-        placed.groupBy("sequence_id")
+        placed.withColumn("ids", F.pandas_udf(shortened, "binary")("ids"))
+        .groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
         .select(
             "sequence_id",
             "n_tokens",
-            F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), "")).alias("ids"),
+            F.pandas_udf(joined, "binary")("parts.ids").alias("ids"),
             F.transform(
                 "parts",
                 lambda p: F.struct(
