@@ -7,10 +7,11 @@ are equi-joins on one key that Spark can plan on the existing hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import resource_of, severity_of, severity_rank
+from fleetscope.operators.detection import with_event_start
 
 # Exposition metrics in publication order: (name, type, help text, extra label, value column).
 EXPOSITION_METRICS = (
@@ -80,8 +81,11 @@ def format_value(c: F.Column) -> F.Column:
     return F.when(integral, F.floor(c).cast("long").cast("string")).otherwise(c.cast("string"))
 
 
-def exposition_samples(snapshot: DataFrame, key: str = "server") -> DataFrame:
-    """Seven samples per server: metric, exported_instance, label_name, label_value, value, line."""
+def exposition_samples(snapshot: DataFrame, key: str = "server", at: str | None = None) -> DataFrame:
+    """Seven samples per row: metric, exported_instance, label_name, label_value, value, line.
+
+    With ``at``, a timestamp column, lines carry its time in seconds and the column is kept.
+    """
     items = []
     for order, (name, _, _, label, value_col) in enumerate(EXPOSITION_METRICS):
         items.append(
@@ -93,7 +97,8 @@ def exposition_samples(snapshot: DataFrame, key: str = "server") -> DataFrame:
                 (F.lit(1.0) if label else F.col(value_col).cast("double")).alias("value"),
             )
         )
-    exploded = snapshot.select(F.col(key).alias("exported_instance"), F.explode(F.array(*items)).alias("s"))
+    timed = [at] if at else []
+    exploded = snapshot.select(F.col(key).alias("exported_instance"), *timed, F.explode(F.array(*items)).alias("s"))
     labels = F.concat(
         F.lit('exported_instance="'),
         escape_label(F.col("exported_instance")),
@@ -103,7 +108,8 @@ def exposition_samples(snapshot: DataFrame, key: str = "server") -> DataFrame:
             F.concat(F.lit(","), F.col("s.label_name"), F.lit('="'), escape_label(F.coalesce(F.col("s.label_value"), F.lit(""))), F.lit('"')),
         ).otherwise(F.lit("")),
     )
-    line = F.concat(F.col("s.metric"), F.lit("{"), labels, F.lit("} "), format_value(F.col("s.value")))
+    time = [F.lit(" "), F.unix_seconds(at).cast("string")] if at else []
+    line = F.concat(F.col("s.metric"), F.lit("{"), labels, F.lit("} "), format_value(F.col("s.value")), *time)
     return exploded.select(
         F.col("s.metric").alias("metric"),
         "exported_instance",
@@ -112,6 +118,7 @@ def exposition_samples(snapshot: DataFrame, key: str = "server") -> DataFrame:
         F.col("s.value").alias("value"),
         line.alias("line"),
         F.col("s.order").alias("_order"),
+        *timed,
     )
 
 
@@ -126,3 +133,63 @@ def exposition_lines(samples: DataFrame) -> DataFrame:
     headers = spark.createDataFrame(header_rows, "_order int, _kind int, _server string, line string")
     body = samples.select("_order", F.lit(2).alias("_kind"), F.col("exported_instance").alias("_server"), "line")
     return headers.unionByName(body)
+
+
+def alert_history(sustained: DataFrame, totals: DataFrame, key: str = "server") -> DataFrame:
+    """The alert row of every scored bucket, as a snapshot at its time would have shown it.
+
+    ``totals`` are the event starts counted before the first bucket.
+    """
+    upto = Window.partitionBy(key).orderBy("t15").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = totals.select(key, F.col("event_start_total").alias("prior"))
+    started = with_event_start(sustained, key).join(prior, key, "left")
+    lasting, start = F.col("is_sustained"), F.col("event_start").cast("int")
+    level = F.when(lasting, severity_of("anomaly_score")).otherwise("NONE")
+    return started.select(
+        key,
+        "t15",
+        F.coalesce("anomaly_score", F.lit(0.0)).alias("score"),
+        lasting.cast("int").alias("sustained"),
+        F.when(lasting, resource_of("dominant_metric")).otherwise("NONE").alias("resource"),
+        level.alias("level"),
+        severity_rank(level).alias("level_value"),
+        start.alias("event_start"),
+        (F.coalesce("prior", F.lit(0)) + F.sum(start).over(upto)).alias("event_start_total"),
+    )
+
+
+def history_files(history: DataFrame, slices: int, key: str = "server") -> DataFrame:
+    """Timed samples as the lines of OpenMetrics files, each complete by itself.
+
+    A file is named by ``counters``, ``day`` and ``slice``, one of ``slices`` groups of
+    servers. Counters have files of their own: the format names a counter's family without
+    ``_total``, which is the name of a gauge here. Within a file ``place`` orders the lines.
+    """
+    counters = [kind == "counter" for _, kind, _, _, _ in EXPOSITION_METRICS]
+
+    def place(order, kind: int, server, label, at):
+        fields = (order, F.lit(kind), server, label, at)
+        return F.struct(*[f.alias(n) for n, f in zip(("order", "kind", "server", "label", "at"), fields)]).alias("place")
+
+    samples = exposition_samples(history, key, at="t15").select(
+        F.get(F.array(*[F.lit(c) for c in counters]), F.col("_order")).alias("counters"),
+        F.to_date("t15").alias("day"),
+        F.pmod(F.xxhash64("exported_instance"), F.lit(slices)).cast("int").alias("slice"),
+        place(F.col("_order"), 1, F.col("exported_instance"), F.coalesce("label_value", F.lit("")), F.unix_seconds("t15")),
+        "line",
+    )
+    heads = []
+    for order, (name, kind, text, _, _) in enumerate(EXPOSITION_METRICS):
+        family = name.removesuffix("_total") if kind == "counter" else name
+        heads.append((counters[order], order, 0, f"# TYPE {family} {kind}\n# HELP {family} {text}"))
+    heads += [(is_counter, len(counters), 2, "# EOF") for is_counter in (False, True)]
+    nothing, start = F.lit(""), F.lit(0).cast("long")
+    marks = [
+        F.struct(
+            F.lit(is_counter).alias("counters"), place(F.lit(order), kind, nothing, nothing, start), F.lit(line).alias("line")
+        )
+        for is_counter, order, kind, line in heads
+    ]
+    written = samples.select("day", "slice").distinct()
+    marked = written.select("day", "slice", F.inline(F.array(*marks)))
+    return samples.unionByName(marked)

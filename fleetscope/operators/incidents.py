@@ -61,6 +61,15 @@ def first_alerts(incidents: DataFrame, alerts: DataFrame, by: Sequence[str] = ("
     return met.select("row.*", caught.alias("alert_t15"), minutes.alias("delay_minutes"))
 
 
+def sustained_level(thresholds: Sequence[float], k: int) -> Column:
+    """How many of the ascending ``thresholds`` this row's score and the ``k - 1`` before it
+    all reach; 0 where one of them is missing."""
+    frame = Window.partitionBy("server").orderBy("t15").rowsBetween(-(k - 1), Window.currentRow)
+    least = F.when(F.count("anomaly_score").over(frame) == k, F.min("anomaly_score").over(frame))
+    reached = F.filter(F.array(*[F.lit(t).cast("double") for t in thresholds]), lambda t: t <= least)
+    return F.when(least.isNull(), 0).otherwise(F.size(reached))
+
+
 def alerts_by_policy(
     current: DataFrame, buckets: DataFrame, incidents: DataFrame, thresholds: Sequence[float], sustain_rows: Sequence[int]
 ) -> DataFrame:
@@ -69,7 +78,6 @@ def alerts_by_policy(
     ``level`` numbers the thresholds, ascending, from 1. ``is_labelled`` tells whether the
     alert spans a labelled bucket of its server, ``is_true`` whether it meets an incident.
     """
-    in_order = Window.partitionBy("server").orderBy("t15")
     scored = current.select("server", F.col("t15").alias("at"), F.lit(True).alias("asks"), "anomaly_score")
     labels = buckets.select("server", F.col("t15").alias("at"), F.lit(False).alias("asks"), F.col("t15").alias("next_label"))
     reviewed = incidents.select(
@@ -79,13 +87,7 @@ def alerts_by_policy(
     rows = timeline.withColumns({c: next_of(c, ["server"]) for c in ("next_label", "next_incident")}).where("asks")
     rows = rows.withColumnRenamed("at", "t15")
 
-    def level(k: int) -> Column:
-        frame = in_order.rowsBetween(-(k - 1), Window.currentRow)
-        least = F.when(F.count("anomaly_score").over(frame) == k, F.min("anomaly_score").over(frame))
-        reached = [F.when(least >= F.lit(t), 1).otherwise(0) for t in thresholds]
-        return sum(reached, F.lit(0))
-
-    levels = rows.withColumns({f"level_{k}": level(k) for k in sustain_rows}).select(
+    levels = rows.withColumns({f"level_{k}": sustained_level(thresholds, k) for k in sustain_rows}).select(
         "server", "t15", "next_label", "next_incident",
         F.inline(F.array(*[F.struct(F.lit(k).alias("sustain_rows"), F.col(f"level_{k}").alias("level")) for k in sustain_rows])),
     )
@@ -112,3 +114,30 @@ def alerts_by_policy(
         F.coalesce(F.col("next_label") <= F.col("end_t15"), F.lit(False)).alias("is_labelled"),
         F.coalesce(F.col("next_incident") <= F.col("end_t15"), F.lit(False)).alias("is_true"),
     )
+
+
+def judge_policies(policies: DataFrame, alerts: DataFrame, incidents: DataFrame, policy: Sequence[str]) -> DataFrame:
+    """Add to each policy, named by its columns ``policy``: alerts that could be judged, false
+    ones, incidents, those caught and the mean delay of these."""
+    counted = alerts.where("is_labelled").groupBy(*policy).agg(
+        F.count("*").alias("n_alerts"), F.count_if(~F.col("is_true")).alias("n_false_alerts")
+    )
+    # There are few policies, and far fewer incidents than scored buckets.
+    asked = incidents.crossJoin(F.broadcast(policies.select(*policy)))
+    caught = first_alerts(asked, alerts, ["server", *policy]).groupBy(*policy).agg(
+        F.count("*").alias("n_incidents"),
+        F.count("alert_t15").alias("n_detected"),
+        F.avg("delay_minutes").alias("mean_delay_minutes"),
+    )
+    judged = policies.join(counted, list(policy), "left").join(caught, list(policy), "left")
+    return judged.fillna(0, ["n_alerts", "n_false_alerts", "n_incidents", "n_detected"])
+
+
+def false_buckets(scored: DataFrame, buckets: DataFrame, thresholds: Sequence[float], k: int) -> DataFrame:
+    """``level`` and ``n_false_buckets``: sustained rows at each threshold that are labelled
+    but no incident. Levels without any are left out."""
+    levels = scored.select("server", "t15", sustained_level(thresholds, k).alias("level")).where("level > 0")
+    wrong = levels.join(buckets.where("NOT positive"), ["server", "t15"], "left_semi").groupBy("level").count()
+    # A row sustained at one level is so at all below; there is one row for each threshold.
+    below = wrong.select("count", F.explode(F.sequence(F.lit(1), F.col("level"))).alias("level"))
+    return below.groupBy("level").agg(F.sum("count").alias("n_false_buckets"))

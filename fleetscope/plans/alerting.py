@@ -196,3 +196,28 @@ def prometheus_exposition(spark: SparkSession, data_dir: str, config: DetectorCo
     """Exposition samples of the alert snapshot (the published file holds their lines)."""
     snapshot = alert_snapshot_export(spark, data_dir, config)
     return alerting.exposition_samples(snapshot).drop("_order")
+
+
+def backfill_alert_history(
+    spark: SparkSession,
+    data_dir: str,
+    config: DetectorConfig = DEFAULT,
+    target: str | None = None,
+    rows_per_file: int = 500_000,
+) -> DataFrame:
+    """The alert metrics of every past bucket, also written as OpenMetrics text to load into
+    a monitoring server.
+
+    Files lie under ``target`` by day; a busy day has several, of about ``rows_per_file``
+    buckets. The stored event counter is read and left as it is.
+    """
+    totals = read_table(spark, data_dir, "event_totals")
+    folder = run_dir(spark, "alert_history")
+    alerting.alert_history(_sustained(spark, data_dir, config), totals).write.parquet(f"{folder}/history")
+    history = spark.read.parquet(f"{folder}/history")
+    busiest = history.groupBy(F.to_date("t15").alias("day")).count().agg(F.max("count")).first()[0] or 0
+    lines = alerting.history_files(history, slices=busiest // rows_per_file + 1)
+    files = ("counters", "day", "slice")
+    in_order = lines.repartition(*files).sortWithinPartitions(*files, "place").select(*files, "line")
+    in_order.write.partitionBy(*files).text(target or f"{folder}/openmetrics")
+    return history

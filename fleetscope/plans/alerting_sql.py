@@ -165,3 +165,22 @@ SELECT metric, exported_instance, label_name, label_value, value,
     || '} ' || CASE WHEN value = floor(value) THEN CAST(CAST(value AS BIGINT) AS VARCHAR) ELSE CAST(value AS VARCHAR) END AS line
 FROM samples"""
 )
+
+BACKFILL_ALERT_HISTORY_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + """,
+graded AS (
+  SELECT *, CASE WHEN is_sustained THEN """
+    + RESOURCE_CASE.format(x="dominant_metric")
+    + """ ELSE 'NONE' END AS resource, CASE WHEN is_sustained THEN """
+    + SEVERITY_CASE.format(x="anomaly_score")
+    + """ ELSE 'NONE' END AS level
+  FROM started
+)
+SELECT g.server, t15, coalesce(anomaly_score, 0.0) AS score, is_sustained::INT AS sustained, resource, level, """
+    + RANK_CASE.format(x="level")
+    + """ AS level_value, event_start::INT AS event_start,
+  CAST(coalesce(e.event_start_total, 0) + sum(event_start::INT) OVER (PARTITION BY g.server ORDER BY t15) AS BIGINT) AS event_start_total
+FROM graded g LEFT JOIN event_totals e ON e.server = g.server"""
+)

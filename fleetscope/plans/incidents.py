@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.config import DetectorConfig
+from fleetscope.functions.labels import RESOURCE_OTHER, resource_of
 from fleetscope.operators import detection, incidents
+from fleetscope.operators.cleaning import valid_samples
 from fleetscope.operators.quantiles import percentile_table
+from fleetscope.operators.timeseries import bucket_means
 from fleetscope.plans.alerting import current_scores
 from fleetscope.plans.common import DEFAULT
 from fleetscope.session import materialize
-from fleetscope.sources.tables import read_table
+from fleetscope.sources.tables import read_metric_samples, read_table
 
 PERCENTILES = tuple(range(90, 100))
 SUSTAIN_ROWS = (1, 2, 4, 8, 16)
+LIMITS = tuple(range(1, 100))
+# Means of samples carry rounding errors; a usage this close below a limit has reached it.
+USAGE_TOLERANCE = 1e-6
 
 
 def incident_detection_report(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
@@ -51,19 +57,46 @@ def compare_alert_policies(
     reviewed = materialize(incidents.find_incidents(buckets), "incidents")
     alerts = materialize(incidents.alerts_by_policy(current, buckets, reviewed, thresholds, sustain_rows), "policy_alerts")
 
-    policy = ["level", "sustain_rows"]
-    counted = alerts.where("is_labelled").groupBy(*policy).agg(
-        F.count("*").alias("n_alerts"), F.count_if(~F.col("is_true")).alias("n_false_alerts")
+    judged = incidents.judge_policies(policies, alerts, reviewed, ["level", "sustain_rows"])
+    return judged.select(
+        "percentile", "sustain_rows", "threshold", "n_alerts", "n_false_alerts", "n_incidents", "n_detected", "mean_delay_minutes"
     )
-    # There are few policies, and far fewer incidents than scored buckets.
-    asked = reviewed.crossJoin(F.broadcast(policies.select(*policy)))
-    caught = incidents.first_alerts(asked, alerts, ["server", *policy]).groupBy(*policy).agg(
-        F.count("*").alias("n_incidents"),
-        F.count("alert_t15").alias("n_detected"),
-        F.avg("delay_minutes").alias("mean_delay_minutes"),
+
+
+def compare_fixed_limits(
+    spark: SparkSession, data_dir: str, limits: Sequence[int] = LIMITS, config: DetectorConfig = DEFAULT
+) -> DataFrame:
+    """Hold the detector against plain limits on how busy a server is, on the same incidents.
+
+    A server's usage is its busiest cpu, memory or disk in a bucket. There is one row for each
+    of the ascending ``limits``, in percent, and one for the detector.
+    """
+    flagged = detection.flag_anomalies(current_scores(spark, data_dir)).select("server", "t15", "is_anomaly")
+    measured = read_metric_samples(spark, data_dir).where(resource_of("metric") != RESOURCE_OTHER)
+    usage = (
+        bucket_means(valid_samples(measured), config.bucket_seconds)
+        .groupBy(F.col("instance").alias("server"), "t15")
+        .agg(F.max("value").alias("usage"))
     )
-    counts = ("n_alerts", "n_false_alerts", "n_incidents", "n_detected")
-    return policies.join(counted, policy, "left").join(caught, policy, "left").select(
-        "percentile", "sustain_rows", "threshold", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
-        "mean_delay_minutes",
+    rows = materialize(flagged.join(usage, ["server", "t15"], "left"), "usage")
+    buckets = materialize(incidents.labelled_buckets(read_table(spark, data_dir, "review_labels")), "labelled")
+    reviewed = materialize(incidents.find_incidents(buckets, config.bucket_seconds), "incidents")
+
+    def alerts_of(measure: Column, levels: Sequence[float], first: int) -> tuple[DataFrame, DataFrame]:
+        """Alerts and false buckets at each level, numbered from ``first``."""
+        scored = rows.select("server", "t15", measure.cast("double").alias("anomaly_score"))
+        alerts = incidents.alerts_by_policy(scored, buckets, reviewed, levels, [config.sustain_rows])
+        wrong = incidents.false_buckets(scored, buckets, levels, config.sustain_rows)
+        number = (F.col("level") + first - 1).cast("int")
+        return alerts.withColumn("level", number), wrong.withColumn("level", number)
+
+    by_limit, wrong_by_limit = alerts_of(F.col("usage"), [limit - USAGE_TOLERANCE for limit in limits], 1)
+    by_detector, wrong_by_detector = alerts_of(F.col("is_anomaly").cast("int"), [1.0], len(limits) + 1)
+    names = [*map(str, limits), "detector"]
+    policies = spark.createDataFrame([(i + 1, name) for i, name in enumerate(names)], "level int, policy string")
+    alerts = materialize(by_limit.unionByName(by_detector), "limit_alerts")
+    judged = incidents.judge_policies(policies, alerts, reviewed, ["level"])
+    return judged.join(wrong_by_limit.unionByName(wrong_by_detector), "level", "left").select(
+        "policy", "n_alerts", "n_false_alerts", F.coalesce("n_false_buckets", F.lit(0)).alias("n_false_buckets"),
+        "n_incidents", "n_detected", "mean_delay_minutes",
     )

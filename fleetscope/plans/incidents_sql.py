@@ -3,7 +3,8 @@ every policy by itself."""
 
 from __future__ import annotations
 
-from fleetscope.plans.alerting_sql import CURRENT_CTE, SUSTAINED_EPISODES_SQL
+from fleetscope.plans.alerting_sql import CURRENT_CTE, RESOURCE_CASE, SUSTAINED_EPISODES_SQL
+from fleetscope.plans.preprocessing_sql import CHECKED_CTE
 
 INCIDENTS_CTE = """
 labelled AS (SELECT server, t15, max(is_incident) = 1 AS positive FROM review_labels GROUP BY ALL),
@@ -90,3 +91,56 @@ SELECT percentile, sustain_rows, threshold, coalesce(n_alerts, 0)::BIGINT AS n_a
        coalesce(n_incidents, 0) AS n_incidents, coalesce(n_detected, 0) AS n_detected, mean_delay AS mean_delay_minutes
 FROM policies LEFT JOIN counted USING (percentile, sustain_rows) LEFT JOIN detected USING (percentile, sustain_rows)"""
 )
+
+COMPARE_FIXED_LIMITS_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + ","
+    + INCIDENTS_CTE
+    + ","
+    + CHECKED_CTE
+    + """,
+incidents AS (SELECT server, min(t15) AS s, max(t15) AS e FROM numbered GROUP BY server, number),
+means AS (
+  SELECT instance AS server, t15, avg(value) AS v FROM valid WHERE """
+    + RESOURCE_CASE.format(x="metric")
+    + """ <> 'OTHER' GROUP BY instance, t15, metric
+),
+usage AS (SELECT server, t15, max(v) AS used FROM means GROUP BY ALL),
+judged_rows AS (
+  SELECT p::VARCHAR AS policy, server, t15, coalesce(used > p - 0.000001, false) AS hit
+  FROM flagged LEFT JOIN usage USING (server, t15), range(1, 100) AS r(p)
+  UNION ALL SELECT 'detector', server, t15, is_anomaly FROM flagged
+),
+lasting AS (
+  SELECT *, sum(hit::INT) OVER (PARTITION BY policy, server ORDER BY t15 ROWS 7 PRECEDING) >= 8 AS on_alert FROM judged_rows
+),
+turned AS (
+  SELECT *, sum((NOT on_alert)::INT) OVER (PARTITION BY policy, server ORDER BY t15 ROWS UNBOUNDED PRECEDING) AS run FROM lasting
+),
+alerts AS (SELECT policy, server, min(t15) AS s, max(t15) AS e FROM turned WHERE on_alert GROUP BY policy, server, run),
+judged AS (
+  SELECT *, EXISTS (SELECT 1 FROM labelled l WHERE l.server = a.server AND l.t15 BETWEEN a.s AND a.e) AS is_labelled,
+         EXISTS (SELECT 1 FROM incidents i WHERE i.server = a.server AND a.s <= i.e AND a.e >= i.s) AS is_true
+  FROM alerts a
+),
+counted AS (SELECT policy, count(*) AS n_alerts, count_if(NOT is_true) AS n_false FROM judged WHERE is_labelled GROUP BY policy),
+wrong AS (
+  SELECT policy, count(*) AS n_wrong FROM lasting JOIN labelled USING (server, t15) WHERE on_alert AND NOT positive GROUP BY policy
+),
+policies AS (SELECT p::VARCHAR AS policy FROM range(1, 100) AS r(p) UNION ALL SELECT 'detector'),
+caught AS (
+  SELECT p.policy, i.server, i.s, min(a.s) AS alert
+  FROM policies p CROSS JOIN incidents i LEFT JOIN alerts a
+    ON a.policy = p.policy AND a.server = i.server AND a.s <= i.e AND a.e >= i.s
+  GROUP BY ALL
+),
+detected AS (
+  SELECT policy, count(*) AS n_incidents, count(alert) AS n_detected, avg((epoch(alert) - epoch(s)) / 60.0) AS mean_delay
+  FROM caught GROUP BY policy
+)
+SELECT policy, coalesce(n_alerts, 0)::BIGINT AS n_alerts, coalesce(n_false, 0)::BIGINT AS n_false_alerts,
+       coalesce(n_wrong, 0)::BIGINT AS n_false_buckets, coalesce(n_incidents, 0) AS n_incidents,
+       coalesce(n_detected, 0) AS n_detected, mean_delay AS mean_delay_minutes
+FROM policies LEFT JOIN counted USING (policy) LEFT JOIN wrong USING (policy) LEFT JOIN detected USING (policy)"""
+)

@@ -14,6 +14,7 @@ from tests.frames import assert_matches_sql
 CASES = [
     ("incident_detection_report", sql.INCIDENT_DETECTION_REPORT_SQL, ["server", "start_t15"]),
     ("compare_alert_policies", sql.COMPARE_ALERT_POLICIES_SQL, ["percentile", "sustain_rows"]),
+    ("compare_fixed_limits", sql.COMPARE_FIXED_LIMITS_SQL, ["policy"]),
 ]
 
 
@@ -23,19 +24,24 @@ def busy(tmp_path_factory):
     one only scored, and half of the buckets have gaps around them."""
     rng = np.random.default_rng(9)
     start = pd.Timestamp("2026-02-02", tz="UTC")
-    scores, labels = [], []
+    scores, labels, samples = [], [], []
     for server, many in (("busy:1", 3000), ("calm:1", 60), ("scored:1", 60), ("labelled:1", 60)):
         times = start + pd.to_timedelta(15 * np.cumsum(rng.choice([1, 1, 1, 2, 5], size=many)), unit="m")
         level = np.repeat(rng.random(many // 3 + 1), 3)[:many] * 0.9 + rng.random(many) * 0.05
         if server != "labelled:1":
             for at, score in zip(times, np.round(level, 2)):
                 scores.append((at, server, None if rng.random() < 0.03 else score, 0.7, "max_cpu_pct", 1, start))
+                if rng.random() > 0.02:
+                    usage = str(np.round(100 * score + rng.integers(-3, 4)))
+                    samples.append((str(at)[:19], server, "cpu_pct" if rng.random() > 0.1 else "mem_pct", usage, at))
         if server != "scored:1":
             shifted = times + pd.to_timedelta(15 * rng.integers(0, 2, size=many), unit="m")
             labels += [(server, at, int(x), None) for at, x in zip(shifted, np.repeat(rng.random(many // 4 + 1) > 0.6, 4))]
     folder = tmp_path_factory.mktemp("busy")
     columns = ["t15", "server", "anomaly_score", "threshold", "dominant_metric", "run_id", "exported_at"]
     own = {"coerce_timestamps": "us"}
+    raw = pd.DataFrame(samples, columns=["timestamp_utc", "instance", "metric", "value", "received_at"])
+    raw.to_parquet(folder / "metric_samples.parquet", **own)
     pd.DataFrame(scores, columns=columns).to_parquet(folder / "score_log.parquet", **own)
     table = pd.DataFrame(labels, columns=["server", "t15", "is_incident", "note"]).astype({"note": "string"})
     table.to_parquet(folder / "review_labels.parquet", **own)
