@@ -22,11 +22,13 @@ from fleetscope.sources.tables import read_table
 FEATURE_IDS = ("t15", "instance", "ip")
 
 
-def _features(spark, data_dir, config, store_samples=True, window=None, hosts=None):
+def _features(spark, data_dir, config, store_samples=True, window=None, hosts=None, grid=None):
     """Lenient rolling features of the imputed grid; with ``hosts``, only of those
     hosts' servers. The grid (and so its medians) always covers every server, but
-    windows are per server, so other servers' features are never computed."""
-    grid = metric_grid(spark, data_dir, config, store_samples=store_samples)
+    windows are per server, so other servers' features are never computed. A ``grid`` saved
+    before is used as it is."""
+    if grid is None:
+        grid = metric_grid(spark, data_dir, config, store_samples=store_samples)
     if hosts is not None:
         grid = model_inputs.select_baseline(grid, hosts)
     return features.window_features(grid, window or config.window_rows, "lenient")
@@ -50,11 +52,13 @@ def eligible_instances(spark: SparkSession, data_dir: str, config: DetectorConfi
     return model_inputs.eligible_instances(select_baseline_features(spark, data_dir, config), config.min_points)
 
 
-def training_rows(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT, store_samples: bool = False):
+def training_rows(
+    spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT, store_samples: bool = False, grid: DataFrame | None = None
+):
     """(rows, baseline hosts, eligible instances), all as tables: baseline rows of eligible servers
     with warm-up rows dropped. Rows are checkpointed for the passes that follow."""
     hosts = model_inputs.listed_hosts(read_table(spark, data_dir, "baseline_hosts"))
-    feats = _features(spark, data_dir, config, store_samples=store_samples, hosts=hosts)
+    feats = _features(spark, data_dir, config, store_samples=store_samples, hosts=hosts, grid=grid)
     base = materialize(feats, "base")
     eligible = model_inputs.eligible_instances(base, config.min_points)
     good = materialize(eligible.select("instance"), "eligible")
@@ -98,9 +102,12 @@ def describe_model(config: DetectorConfig, threshold: float, names: list[str], h
     }
 
 
-def train(spark: SparkSession, data_dir: str, model_dir: str, config: DetectorConfig = DEFAULT) -> dict:
-    """Train end to end and store the model tables in ``model_dir``."""
-    rows, hosts, good = training_rows(spark, data_dir, config, store_samples=True)
+def train(
+    spark: SparkSession, data_dir: str, model_dir: str, config: DetectorConfig = DEFAULT, grid: DataFrame | None = None
+) -> dict:
+    """Train end to end and store the model tables in ``model_dir``; from raw samples, or from
+    the ``grid`` that ``preprocessing.save_grid`` made of them."""
+    rows, hosts, good = training_rows(spark, data_dir, config, store_samples=True, grid=grid)
     cols = _feature_cols(rows)
     stats = model_inputs.feature_moments(rows, cols)
     scaled = materialize(model_inputs.standardize(rows, stats), "scaled")
@@ -252,13 +259,21 @@ def store_results(scores: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("scores", "events", "last_state")}
 
 
-def score(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str, config: DetectorConfig = DEFAULT) -> dict:
+def score(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    out_dir: str,
+    config: DetectorConfig = DEFAULT,
+    grid: DataFrame | None = None,
+) -> dict:
     """Score every grid row of ``data_dir`` with the model in ``model_dir``; write
-    scores, events (every sustained row) and the latest state per server."""
+    scores, events (every sustained row) and the latest state per server. A ``grid`` saved
+    before spares the work from raw samples."""
     model = load_model(spark, model_dir)
     check_model(model)
     window = int(model.info.get("window_rows") or config.window_rows)
-    feats = materialize(_features(spark, data_dir, config, store_samples=True, window=window), "feats")
+    feats = materialize(_features(spark, data_dir, config, store_samples=True, window=window, grid=grid), "feats")
     if feats.isEmpty():
         raise ValueError("no feature rows to score")
     return store_results(score_rows(spark, feats, model), out_dir)

@@ -138,6 +138,27 @@ def preprocess_metric_grid(spark: SparkSession, data_dir: str, config: DetectorC
     return write_table(spark, metric_grid(spark, data_dir, config), "grid", "grid")
 
 
+def save_grid(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    config: DetectorConfig = DEFAULT,
+    path: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Save the imputed grid as the catalog table ``table``, for the jobs that follow.
+
+    All rows of a server lie in one bucket, so windows by server read the table without a
+    shuffle. ``buckets`` is the number of tasks of these jobs, at first that of shuffle
+    partitions; ``path`` is a folder outside the warehouse. Fails if the table exists.
+    """
+    many = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grid = metric_grid(spark, data_dir, config).repartition(many, "instance")
+    writer = grid.write.format("parquet").bucketBy(many, "instance").sortBy("instance", "t15")
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+    return spark.table(table)
+
+
 def build_window_features(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
     """Lenient rolling features over the stored grid; the feature table is stored."""
     grid = preprocess_metric_grid(spark, data_dir, config)
