@@ -73,7 +73,9 @@ def bucket_means(spark: SparkSession, data_dir: str, config: DetectorConfig = DE
 
 def metric_series(spark: SparkSession, data_dir: str, metric: str = "cpu_pct") -> DataFrame:
     """One metric's bucket means per server (the data behind per-metric charts)."""
-    return timeseries.metric_series(timeseries.bucket_means(clean_samples(spark, data_dir)), metric)
+    # Other metrics are left out in the scan, before their text is parsed.
+    samples = cleaning.valid_samples(read_metric_samples(spark, data_dir).where(F.col("metric") == metric))
+    return timeseries.metric_series(timeseries.bucket_means(samples), metric)
 
 
 def pivot_metrics_wide(spark: SparkSession, data_dir: str, config: DetectorConfig = DEFAULT) -> DataFrame:
