@@ -66,9 +66,11 @@ def locate_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)
-    ]
+    def number_of(rank):
+        # Of a second parameter, ``filter`` would make the place in the array.
+        return F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [number_of(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
     )
