@@ -7,6 +7,9 @@ so the weights of a linear score follow from a logistic loss on differences of
 features. A document counts as good from that quantile of the scores on which the share
 of poor documents lies.
 
+All labelled documents are learned from. They are dealt to groups of a bounded size, each
+group learns weights from pairs of its own, and the weights of all groups are averaged.
+
 Features describe how a text is written, not what it is about: the shares of all
 three-character patterns of letter case, digits, spaces and signs, and how often words
 and lines repeat. They are computed over the whole text in one pass, and have a fixed
@@ -16,6 +19,7 @@ length whatever the text's.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +27,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import ship_with_tasks
+from fleetscope.operators.ranks import with_running_totals
+from fleetscope.session import materialize, ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-# Labelled documents of either label that weights are learned from, at most.
-SAMPLE_PER_LABEL = 1500
+# Documents of either label in a group that learns together, about.
+GROUP_PER_LABEL = 1500
+# Pairs that a group learns from.
 PAIRS = 128_000
 BATCH = 128
 RATE = 8.0
@@ -108,50 +114,89 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(found, -50, 50)))
 
 
+def pack(found: np.ndarray) -> bytes:
+    """Features as the places and values of those that are not zero."""
+    places = np.flatnonzero(found)
+    return places.astype("<u2").tobytes() + found[places].astype("<f4").tobytes()
+
+
+def unpack(packed: Iterable[bytes]) -> np.ndarray:
+    """One row of features for each packed text."""
+    packed = list(packed)
+    rows = np.zeros((len(packed), WIDTH), dtype=np.float32)
+    for row, data in zip(rows, packed):
+        many = len(data) // 6
+        row[np.frombuffer(data, "<u2", many)] = np.frombuffer(data, "<f4", many, 2 * many)
+    return rows
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from the documents whose ``quality`` is 1 (good) or 0 (poor) in ``labels``.
+    """Learn from all documents whose ``quality`` is 1 (good) or 0 (poor) in ``labels``.
 
-    Both tables have ``doc_id``. Of either label at most ``SAMPLE_PER_LABEL`` documents
-    are used, chosen by a hash of their id, so the choice does not depend on order or
-    partitions. Null ids and labels are ignored; a document labelled both ways enters as
-    both. With no document of one label, every text scores one half.
+    Both tables have ``doc_id``. Null ids and labels are ignored; a document labelled both
+    ways enters as both. The result does not depend on order or partitions. With no document
+    of one label, every text scores one half.
     """
     marked = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
-    chosen = [
-        marked.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_LABEL)
-        for quality in (0, 1)
-    ]
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(text).astype("<f4").tobytes() for text in texts])
+        return pd.Series([pack(features(text)) for text in texts])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    # One row for an id, however often it occurs, and in equal order for equal weights.
+    # There may be as many labels as documents, so they are merged and not sent to every task.
+    texts = docs.select("doc_id", "text").join(marked.hint("merge"), "doc_id")
     found = texts.select("doc_id", "quality", packed("text").alias("features"))
-    rows = found.groupBy("quality", "doc_id").agg(F.min("features").alias("features")).toPandas()
-    rows = rows.sort_values(["quality", "doc_id"])
-    poor, good = (
-        np.frombuffer(b"".join(rows.loc[rows["quality"] == quality, "features"]), dtype="<f4").reshape(-1, WIDTH)
-        for quality in (0, 1)
-    )
-    if not len(poor) or not len(good):
+    # One row for an id, however often it occurs.
+    known = materialize(found.groupBy("quality", "doc_id").agg(F.min("features").alias("features")), "labelled_features")
+    sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    if len(sizes) < 2:
         return QualityModel(np.zeros(WIDTH), 0.0)
-    weights = learn_preferences(good, poor)
-    # The share of poor documents is that of all labels, not that of the sample.
-    shares = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
-    return QualityModel(weights, score_limit(good @ weights, poor @ weights, shares[1], shares[0]))
-
-
-def score_limit(good: np.ndarray, poor: np.ndarray, n_good: int, n_poor: int) -> float:
-    """The quantile of all scores at the share of poor documents, where the samples of
-    either label stand for ``n_good`` and ``n_poor`` documents."""
-    scores = np.concatenate([good, poor])
-    weight = np.concatenate([np.full(len(good), n_good / len(good)), np.full(len(poor), n_poor / len(poor))])
-    order = np.argsort(scores, kind="stable")
-    below = np.cumsum(weight[order])
-    last = min(int(np.searchsorted(below, n_poor * (1 - 1e-9))), len(scores) - 2)
-    return float(scores[order[last : last + 2]].mean())
+    weights = average_weights(known, sizes)
+    return QualityModel(weights, score_limit(known, weights, sizes[0]))
+
+
+def average_weights(known: DataFrame, sizes: dict[int, int]) -> np.ndarray:
+    """The mean of the weights that groups of labelled documents learn.
+
+    Each label is dealt to as many parts as its ``sizes`` ask for. A group has one part of
+    either label, and parts of the rarer label serve several groups.
+    """
+    parts = {quality: -(-size // GROUP_PER_LABEL) for quality, size in sizes.items()}
+    n_parts = F.when(F.col("quality") == 1, parts[1]).otherwise(parts[0])
+    n_groups = max(parts.values())
+    groups = F.sequence(F.pmod(F.xxhash64("doc_id"), n_parts).cast("int"), F.lit(n_groups - 1), n_parts)
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        # In equal order for equal weights.
+        rows = rows.sort_values("doc_id")
+        poor, good = (unpack(rows.loc[rows["quality"] == quality, "features"]) for quality in (0, 1))
+        learned = [learn_preferences(good, poor)] if len(good) and len(poor) else []
+        return pd.DataFrame({"group": rows["group"].iloc[: len(learned)], "weights": learned})
+
+    # Learning takes long for the size of its rows, so groups are not put together in few tasks.
+    dealt = known.withColumn("group", F.explode(groups)).repartition(n_groups, "group")
+    learned = dealt.groupBy("group").applyInPandas(learn, "group int, weights array<double>")
+    each = learned.select("group", F.posexplode("weights").alias("place", "weight"))
+    # Added in the order of groups, so that the last digits are equal in every run.
+    listed = each.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("group", "weight"))).alias("all"))
+    total = F.aggregate("all", F.lit(0.0), lambda total, one: total + one["weight"])
+    means = listed.select("place", (total / F.size("all")).alias("mean")).toPandas()
+    weights = np.zeros(WIDTH)
+    weights[means["place"]] = means["mean"]
+    return weights
+
+
+def score_limit(known: DataFrame, weights: np.ndarray, n_poor: int) -> float:
+    """The middle between the ``n_poor`` lowest scores of all labelled documents and the rest."""
+
+    @F.pandas_udf("double")
+    def score(packed: pd.Series) -> pd.Series:
+        return pd.Series(unpack(packed) @ weights)
+
+    counts = known.select(score("features").alias("score")).groupBy("score").agg(F.count("*").alias("many"))
+    placed = with_running_totals(counts, [F.col("score")], {"many": "upto"})
+    ends = placed.agg(*[F.min(F.when(F.col("upto") >= n, F.col("score"))) for n in (n_poor, n_poor + 1)]).first()
+    return (ends[0] + ends[1]) / 2
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

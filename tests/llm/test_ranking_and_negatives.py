@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.llm import hyperplane_tree, max_sketches
+from fleetscope.llm import hyperplane_tree, max_sketches, pair_ranking
 from fleetscope.llm.hyperplane_tree import mine_hard_negatives
 from fleetscope.llm.jobs import document_quality, search_benchmark_items
 from fleetscope.llm.max_sketches import rank_documents
@@ -155,3 +155,19 @@ def test_quality_of_odd_tables(spark):
     undecided = score_quality(docs, fit_quality(docs, labels.where("quality = 1")))
     assert undecided.select("score").distinct().collect()[0][0] == 0.5
     assert score_quality(docs.where("false"), model).collect() == []
+
+
+@pytest.mark.parametrize("n_poor", [3, 40])
+def test_quality_is_learned_from_every_label(spark, monkeypatch, n_poor):
+    # Made up for the test: each poor text has a sign of its own that no other text has.
+    monkeypatch.setattr(pair_ranking, "GROUP_PER_LABEL", 10)
+    monkeypatch.setattr(pair_ranking, "PAIRS", 25_600)
+    signs = ["#", "$", "|", "/", "?", "1", "(", "é"]
+    poor = [f"we met {signs[i % 8] * (i // 8 + 2)} here" for i in range(n_poor)]
+    texts = [*poor, *[f"we met {'so ' * i}here" for i in range(60)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") >= n_poor).cast("int").alias("quality"))
+    model = fit_quality(docs, labels)
+    found = score_quality(docs, model).orderBy("doc_id").collect()
+    assert [r["predicted"] for r in found] == [0] * n_poor + [1] * 60
+    assert np.array_equal(model.weights, fit_quality(docs.repartition(5), labels).weights)
