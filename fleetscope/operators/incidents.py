@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_SECONDS = 900
+# Scored rows that one task sorts, about.
+ROWS_PER_TASK = 100_000
 
 
 def labelled_buckets(labels: DataFrame) -> DataFrame:
@@ -61,6 +63,16 @@ def first_alerts(incidents: DataFrame, alerts: DataFrame, by: Sequence[str] = ("
     return met.select("row.*", caught.alias("alert_t15"), minutes.alias("delay_minutes"))
 
 
+def in_even_tasks(df: DataFrame, n_rows: int) -> DataFrame:
+    """Bring the rows of each server together, in more tasks the more rows there are.
+
+    Spark sizes tasks by their compressed input, which is far smaller than what sorting and
+    windows hold of it, so the number of tasks is set here.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+    return df.repartition(tasks, "server")
+
+
 def sustained_level(thresholds: Sequence[float], k: int) -> Column:
     """How many of the ascending ``thresholds`` this row's score and the ``k - 1`` before it
     all reach; 0 where one of them is missing."""
@@ -84,31 +96,29 @@ def alerts_by_policy(
         "server", F.col("end_t15").alias("at"), F.lit(False).alias("asks"), F.col("start_t15").alias("next_incident")
     )
     timeline = scored.unionByName(labels, allowMissingColumns=True).unionByName(reviewed, allowMissingColumns=True)
+    timeline = in_even_tasks(timeline, current.count())
     rows = timeline.withColumns({c: next_of(c, ["server"]) for c in ("next_label", "next_incident")}).where("asks")
     rows = rows.withColumnRenamed("at", "t15")
 
-    levels = rows.withColumns({f"level_{k}": sustained_level(thresholds, k) for k in sustain_rows}).select(
-        "server", "t15", "next_label", "next_incident",
-        F.inline(F.array(*[F.struct(F.lit(k).alias("sustain_rows"), F.col(f"level_{k}").alias("level")) for k in sustain_rows])),
-    )
-    of_policy = Window.partitionBy("server", "sustain_rows").orderBy("t15")
+    levels = rows.withColumns({f"level_{k}": sustained_level(thresholds, k) for k in sustain_rows})
+    in_order = Window.partitionBy("server").orderBy("t15")
+    beside = {"before": F.lag, "after": F.lead}
     near = levels.withColumns(
-        {
-            "before": F.coalesce(F.lag("level").over(of_policy), F.lit(0)),
-            "after": F.coalesce(F.lead("level").over(of_policy), F.lit(0)),
-        }
+        {f"{side}_{k}": F.coalesce(to(f"level_{k}").over(in_order), F.lit(0)) for k in sustain_rows for side, to in beside.items()}
     )
 
-    def turns(other: str, ends: bool) -> DataFrame:
+    def turns(k: int, side: str) -> Column:
         """Levels at which an alert begins or ends with a row."""
-        changed = near.where(F.col("level") > F.col(other))
-        return changed.select(
-            "server", "sustain_rows", F.explode(F.sequence(F.col(other) + 1, F.col("level"))).alias("level"),
-            "t15", F.lit(ends).alias("ends"), "next_label", "next_incident",
+        level, other = F.col(f"level_{k}"), F.col(f"{side}_{k}")
+        passed = F.when(level > other, F.sequence(other + 1, level)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            passed, lambda at: F.struct(F.lit(k).alias("sustain_rows"), at.alias("level"), F.lit(side == "after").alias("ends"))
         )
 
+    all_turns = F.concat(*[turns(k, side) for k in sustain_rows for side in beside])
+    turned = near.select("server", "t15", "next_label", "next_incident", F.inline(all_turns))
     one_alert = Window.partitionBy("server", "sustain_rows", "level").orderBy("t15", "ends")
-    paired = turns("before", False).unionByName(turns("after", True)).withColumn("end_t15", F.lead("t15").over(one_alert))
+    paired = turned.withColumn("end_t15", F.lead("t15").over(one_alert))
     return paired.where("NOT ends").select(
         "server", "sustain_rows", "level", F.col("t15").alias("start_t15"), "end_t15",
         F.coalesce(F.col("next_label") <= F.col("end_t15"), F.lit(False)).alias("is_labelled"),

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fleetscope.operators import incidents as operators
 from fleetscope.plans import incidents as jobs
 from fleetscope.plans import incidents_sql as sql
 from tests.conftest import data_root
@@ -61,3 +62,15 @@ def test_stricter_policies_catch_no_more(spark, busy):
     )
     assert (found.diff().fillna(0) <= 0).all(axis=None) and (found.T.diff().fillna(0) <= 0).all(axis=None)
     assert found.to_numpy().max() > found.to_numpy().min()
+
+
+def test_alerts_are_found_in_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    # Made-up scores of many servers, each with one alert over its last buckets.
+    monkeypatch.setattr(operators, "ROWS_PER_TASK", 100)
+    scores = spark.range(4000).selectExpr(
+        "concat('host', id % 200) AS server", "timestamp_seconds(900 * (id div 200)) AS t15", "(id div 200) / 20.0D AS anomaly_score"
+    )
+    buckets = scores.selectExpr("server", "t15", "anomaly_score > 0.9 AS positive")
+    alerts = operators.alerts_by_policy(scores, buckets, operators.find_incidents(buckets), [0.5, 0.8], [1, 2])
+    assert alerts.rdd.getNumPartitions() == 40
+    assert alerts.where("is_true").groupBy("level", "sustain_rows").count().where("count = 200").count() == 4
