@@ -146,7 +146,7 @@ def judge_policies(policies: DataFrame, alerts: DataFrame, incidents: DataFrame,
 def false_buckets(scored: DataFrame, buckets: DataFrame, thresholds: Sequence[float], k: int) -> DataFrame:
     """``level`` and ``n_false_buckets``: sustained rows at each threshold that are labelled
     but no incident. Levels without any are left out."""
-    levels = scored.select("server", "t15", sustained_level(thresholds, k).alias("level")).where("level > 0")
+    levels = in_even_tasks(scored, scored.count()).select("server", "t15", sustained_level(thresholds, k).alias("level")).where("level > 0")
     wrong = levels.join(buckets.where("NOT positive"), ["server", "t15"], "left_semi").groupBy("level").count()
     # A row sustained at one level is so at all below; there is one row for each threshold.
     below = wrong.select("count", F.explode(F.sequence(F.lit(1), F.col("level"))).alias("level"))
