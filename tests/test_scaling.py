@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from fleetscope.operators.cleaning import valid_samples
 from fleetscope.operators.evaluation import approx_roc_auc, roc_auc
 from fleetscope.operators.forest import fit_forest
 from fleetscope.operators.quantiles import percentile_table
 from fleetscope.operators.ranks import with_position
 from fleetscope.plans.streams import alert_stream_state
+from fleetscope.sources.tables import RAW_SAMPLE_SCHEMA
 from tests.frames import spark_rows
 
 
@@ -59,3 +61,11 @@ def test_alert_state_does_not_depend_on_files(spark, tiny_dir, tmp_path):
         part.orderBy(F.rand(batch)).repartition(2).write.parquet(f"{tmp_path}/score_log_{batch}.parquet")
     whole = sorted(spark_rows(alert_stream_state(spark, tiny_dir)))
     assert sorted(spark_rows(alert_stream_state(spark, str(tmp_path)))) == whole
+
+
+def test_fields_are_parsed_where_repeated_parts_are_evaluated_once(spark):
+    raw = spark.createDataFrame([("2026-02-02 00:00:00", " a:1 ", "cpu_pct", "1", None)], RAW_SAMPLE_SCHEMA)
+    plan = valid_samples(raw)._jdf.queryExecution().executedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate" in line]
+    assert len(generators) == 1 and "RLIKE" not in generators[0]
+    assert plan.count("RLIKE") == 2
