@@ -56,18 +56,29 @@ def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = end
 
 
-def read_delimited_samples(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame:
-    """Raw samples of all files in a folder and its subfolders, every field as text.
+def read_records(spark: SparkSession, folder: str, sep: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """All records, headers too, of all files in a folder: the file's path and the fields by place.
 
-    ``received_at`` is null. The job that reads the rows fails, naming the file, when a
-    header lacks a column. An empty file holds no records.
+    The schema has one column more than is read. Only then are missing fields filled by
+    the parser; otherwise each shorter record is handled as a malformed one, which takes
+    many times as long.
     """
     fields = [f"c{i}" for i in range(MOST_COLUMNS + 1)]
     records = (
-        spark.read.schema(", ".join(f"{name} string" for name in fields))
+        spark.read.schema(", ".join(f"{name} string" for name in [*fields, "beyond"]))
         .options(sep=sep, header=False, quote='"', escape='"', multiLine=True, recursiveFileLookup=True)
+        .options(columnPruning=True, mode=mode)
         .csv(folder)
     )
+    return records.select("_metadata.file_path", *fields)
+
+
+def read_delimited_samples(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame:
+    """Raw samples of all files in a folder and its subfolders, every field as text.
+
+    ``received_at`` is null. The job that reads the rows fails, naming the file, when a
+    header lacks a column. An empty file holds no records.
+    """
     schema = ", ".join(f"{name} string" for name in RAW_SAMPLE_FIELDS)
-    named = records.select("_metadata.file_path", *fields).mapInArrow(by_header, schema)
+    named = read_records(spark, folder, sep).mapInArrow(by_header, schema)
     return named.withColumn("received_at", F.lit(None).cast("timestamp"))

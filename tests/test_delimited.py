@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from fleetscope.plans.preprocessing import host_of_instance, import_delimited, ingest_delimited
-from fleetscope.sources.delimited import read_delimited_samples
+from fleetscope.sources.delimited import read_delimited_samples, read_records
 from fleetscope.sources.samples import read_quarantine
 
 # Made-up exports: fields with the delimiter, quotes, line breaks and backslashes.
@@ -76,3 +76,9 @@ def test_jobs_run_on_imported_exports(spark, exports, tmp_path):
     import_delimited(spark, str(exports), str(tmp_path / "data"))
     hosts = {r["ip"] for r in host_of_instance(spark, str(tmp_path / "data")).collect()}
     assert {"10.0.0.1", "10.0.0.2"} <= hosts
+
+
+def test_short_records_are_not_malformed(spark, exports):
+    records = read_records(spark, str(exports), ";", mode="FAILFAST").collect()
+    assert len(records) == 5 + 4 + 1
+    assert sum(r["c4"] is not None for r in records) == 4 and all(r["c5"] is None for r in records)
