@@ -1,9 +1,12 @@
 """Results that must not depend on how rows are stored or how many there are."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from fleetscope.functions.parsing import parse_timestamp
 from fleetscope.operators.cleaning import valid_samples
 from fleetscope.operators.evaluation import approx_roc_auc, roc_auc
 from fleetscope.operators.forest import fit_forest
@@ -69,3 +72,24 @@ def test_fields_are_parsed_where_repeated_parts_are_evaluated_once(spark):
     generators = [line for line in plan.splitlines() if "Generate" in line]
     assert len(generators) == 1 and "RLIKE" not in generators[0]
     assert plan.count("RLIKE") == 2
+
+
+def test_times_are_read_by_place_in_any_session_zone(spark):
+    day = dt.datetime(2026, 3, 29, 2, 30, 5)
+    texts = {
+        "2026-03-29 02:30:05": day,
+        "\t2026-03-29T02:30:05Z\n": day,
+        "2026-03-29 02:30:05.5+00:00": day.replace(microsecond=500_000),
+        " 2026-03-29 02:30:05.1234567Z": day.replace(microsecond=123_456),
+        "1969-12-31 23:59:59.25": dt.datetime(1969, 12, 31, 23, 59, 59, 250_000),
+        **dict.fromkeys(["2026-02-31 00:00:00", "2026-03-29 24:00:00", "2026-3-29 02:30:005", "2026-03-29 02:30:05+01:00", ""]),
+    }
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    parsed = rows.select("text", F.unix_micros(parse_timestamp("text")).alias("micros"))
+    assert "regexp_extract" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    micros = {t: None if at is None else (at - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for t, at in texts.items()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert {r.text: r.micros for r in parsed.select("*").collect()} == micros
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
